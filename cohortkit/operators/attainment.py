@@ -139,13 +139,14 @@ def highest_level_spells(awards: DataFrame) -> DataFrame:
     daily = (_dated_awards(awards).groupBy("person_id", "event_date")
              .agg(F.max("qualification_level").alias("level")))
     floor = F.lit(P.OVERSEAS_LEVEL)
-    votes = daily.select("person_id", F.explode(
-        F.sequence(F.least(F.col("level"), floor), F.col("level"))).alias("threshold"),
-        F.struct("event_date", "level").alias("day"))
-    first = votes.groupBy("person_id", "threshold").agg(F.min("day").alias("day"))
-    records = (first.filter(F.col("day.level") == F.col("threshold"))
-               .select("person_id", F.col("day.event_date").alias("startdate"),
-                       F.col("day.level").alias("qualification_level")))
+    votes = daily.select("person_id", "event_date", "level", F.explode(
+        F.sequence(F.least(F.col("level"), floor), F.col("level"))).alias("threshold"))
+    # Dates are unique per person here, so the earliest vote per threshold is unique.
+    first = votes.groupBy("person_id", "threshold").agg(
+        F.min("event_date").alias("startdate"),
+        F.min_by("level", "event_date").alias("qualification_level"))
+    records = (first.filter(F.col("qualification_level") == F.col("threshold"))
+               .select("person_id", "startdate", "qualification_level"))
     w = Window.partitionBy("person_id").orderBy("startdate")
     nxt = F.lead("startdate", 1).over(w)
     return records.select("person_id", "qualification_level", "startdate",
@@ -159,21 +160,36 @@ def quarterly_highest(awards: DataFrame,
     first reached it (earliest date, then lowest non-NULL provider).
 
     Each award counts towards every listed quarter ending on or after its date, so the
-    expansion is bounded by the number of quarters; one aggregation with a composite
-    minimum then picks the winner per person and quarter.
+    expansion is bounded by the number of quarters, and one hash aggregation keyed on a
+    packed rank picks the winner per person and quarter.
     """
     qs = F.array(*[F.lit(q) for q in quarters])
     counted = _dated_awards(awards).select(
-        "person_id",
-        F.explode(F.filter(qs, lambda q: quarter_end(q) >= F.col("event_date"))).alias("quarter"),
-        F.struct((-F.col("qualification_level")).alias("neg_level"),
-                 F.col("event_date").alias("date"),
-                 F.col("provider_code").isNull().alias("no_provider"),
-                 F.col("provider_code").alias("provider")).alias("rank"))
-    best = counted.groupBy("person_id", "quarter").agg(F.min("rank").alias("best"))
-    return best.select("person_id", "quarter",
-                       (-F.col("best.neg_level")).cast("int").alias("qualification_level"),
-                       F.col("best.provider").alias("provider_code"))
+        "person_id", "qualification_level", "provider_code", _award_rank().alias("rank"),
+        F.explode(F.filter(qs, lambda q: quarter_end(q) >= F.col("event_date"))).alias("quarter"))
+    return counted.groupBy("person_id", "quarter").agg(
+        F.min_by("qualification_level", "rank").cast("int").alias("qualification_level"),
+        F.min_by("provider_code", "rank").alias("provider_code"))
+
+
+# Levels lie in [LEVEL_FLOOR, LEVEL_CEILING]; qualification levels are 1 to 10 and -1.
+LEVEL_FLOOR, LEVEL_CEILING = -10, 20
+_DAY_SPAN = 10 ** 7          # day numbers of dates up to 9999-12-31 stay below this
+_PROVIDER_SPAN = 2 ** 33     # every int provider, plus one slot for NULL above them
+
+
+def _award_rank() -> Column:
+    """A long ordering awards as the quarter tie-break needs: highest level first, then
+    earliest date, then lowest provider, a NULL provider last.
+
+    The three fields occupy separate digit ranges of one long (at most about 2.7e18),
+    so the winner is a plain minimum and the aggregation stays on fixed-width values.
+    """
+    level = (F.lit(LEVEL_CEILING) - F.col("qualification_level")).cast("long")
+    day = F.unix_date(F.col("event_date")).cast("long")
+    provider = F.when(F.col("provider_code").isNull(), F.lit(2 ** 32)).otherwise(
+        F.col("provider_code").cast("long") + F.lit(2 ** 31))
+    return (level * F.lit(_DAY_SPAN) + day) * F.lit(_PROVIDER_SPAN) + provider
 
 
 def level_bands(quarterly: DataFrame,

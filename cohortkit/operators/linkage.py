@@ -5,8 +5,8 @@ number). It is deduplicated, profiled, checked for ids that point at several
 partners, linked to persons through the concordance and the welfare number table,
 and the trustworthy links are kept with a quality label.
 
-Null ids never join; rows with a null key skip the join instead of being hashed
-into one partition together.
+Null ids never join; rows with a null key are salted so that they do not all land in
+one partition of a join.
 """
 
 from __future__ import annotations
@@ -108,14 +108,24 @@ def id_conflicts(dedup: DataFrame) -> DataFrame:
     return out
 
 
+NULL_KEY_SPREAD = 64
+
+
 def _left_join_present(df: DataFrame, right: DataFrame, key: str,
-                       added: Sequence[str]) -> DataFrame:
-    """Left join on ``key`` where rows with a NULL key bypass the join (they match
-    nothing) and get NULL in ``added``."""
-    missing = df.filter(F.col(key).isNull()).select(
-        *df.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in added])
-    joined = df.filter(F.col(key).isNotNull()).join(right, key, "left").select(*df.columns, *added)
-    return joined.unionByName(missing)
+                       added: Sequence[str], spread: int = NULL_KEY_SPREAD) -> DataFrame:
+    """Left join on ``key``; rows with a NULL key match nothing and get NULL in ``added``.
+
+    NULL keys would all hash to one partition, so those rows carry a salt spreading
+    them over ``spread`` partitions; rows with a key carry salt 0, as does every row
+    of ``right`` (which has no NULL keys). The join key is (key null-safe, salt).
+    """
+    salt = (F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
+             .otherwise(F.lit(0)).cast("int"))
+    left = df.withColumn("_salt", salt)
+    right = (right.filter(F.col(key).isNotNull())
+                  .select(F.col(key).alias("_rkey"), *added, F.lit(0).alias("_rsalt")))
+    cond = left[key].eqNullSafe(right["_rkey"]) & (left["_salt"] == right["_rsalt"])
+    return left.join(right, cond, "left").select(*df.columns, *added)
 
 
 def conflict_flags(dedup: DataFrame) -> DataFrame:
