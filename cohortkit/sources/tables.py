@@ -43,7 +43,7 @@ DECLARED: dict[str, T.StructType] = {
     "registrations": _schema(
         "registration_id bigint, reg_kind string, event_year int, event_month int, "
         "event_date date, subject_id bigint, subject_occupation_text string, party1_id bigint, "
-        "party2_id bigint, party1_occupation_text string, party2_occupation_text string"),
+        "party1_occupation_text string, party2_id bigint, party2_occupation_text string"),
     "care_assessments": _schema(
         "assessment_id bigint, person_id bigint, assessment_date date, assessment_type string, "
         "hearing_code int, vision_light_code int, adl_walking_code int, stairs_perform_code int, "
