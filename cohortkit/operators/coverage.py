@@ -144,6 +144,21 @@ def demographic_profile(capture: DataFrame, overlap: DataFrame, people: DataFram
                 .agg(count(F.col("person_id")).alias("n")))
 
 
+def branch_capture(accepted: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Linked roster persons and those the cohort found, per service branch.
+
+    ``accepted`` holds accepted roster links with ``person_id`` and ``branch``; the
+    branch is compared upper-cased with surrounding blanks removed, so spellings that
+    differ only in case or blanks share a row (a NULL branch is a row of its own).
+    """
+    found = cohort.select("person_id", F.lit(1).alias("_found"))
+    rows = (accepted.select("person_id", F.upper(F.trim(F.col("branch"))).alias("branch"))
+                    .join(found, "person_id", "left"))
+    return rows.groupBy("branch").agg(
+        F.count_distinct("person_id").alias("n_linked"),
+        F.count_distinct(F.when(F.col("_found") == 1, F.col("person_id"))).alias("n_identified"))
+
+
 def coverage_report(capture: DataFrame, overlap: DataFrame, people: DataFrame,
                     year: int = P.REPORT_YEAR, count: Counter = exact_count) -> DataFrame:
     """The long report: population funnel and capture cross-tab over all linked persons,

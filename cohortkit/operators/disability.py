@@ -120,6 +120,27 @@ def care_disability(care: DataFrame,
     return _observations(kept, F.lit("IRAI"), F.col("assessment_date"), measures)
 
 
+def support_need_measures(needs: DataFrame, assessments: DataFrame,
+                          date_pattern: str = "ddMMMyy",
+                          codes: Mapping[str, Sequence[int]] = P.SUPPORT_NEED_CODES,
+                          keys: Sequence[str] = ("person_id", "assessment_id", "client_id")
+                          ) -> DataFrame:
+    """Support needs coded into measures: a listed need code sets its measure to 2 and
+    leaves the others NULL; each need is dated by its assessment.
+
+    ``needs`` has ``keys`` and an integer ``code``; ``assessments`` has ``keys`` and
+    ``completed_text``, whose first seven characters hold the completion date in
+    ``date_pattern``. Unparseable dates give NULL instead of failing the job.
+    """
+    dated = assessments.select(*keys, F.try_to_date(F.substring("completed_text", 1, 7),
+                                                    date_pattern).alias("event_date"))
+    joined = needs.join(dated, list(keys), "inner")
+    code_col = F.col("code")
+    measures = {c: F.when(code_col.isin(list(codes.get(c, ()))), F.lit(2))
+                for c in MEASURE_COLUMNS}
+    return _observations(joined, F.lit("SOCRATES"), F.col("event_date"), measures)
+
+
 def collapse_observations(obs: DataFrame) -> DataFrame:
     """One row per person, source and date; each measure the highest recorded that day.
 

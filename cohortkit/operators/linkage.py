@@ -186,21 +186,26 @@ def link_quality_summary(resolved: DataFrame) -> DataFrame:
     return resolved.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
-def accept_links(resolved: DataFrame) -> DataFrame:
-    """Rows naming exactly one person that are unflagged or linked on all three ids,
-    with a text label of the link quality. Kept rows are not deduplicated."""
+def accepted_rows(resolved: DataFrame) -> DataFrame:
+    """Resolved rows naming exactly one person that are unflagged or linked on all
+    three ids, with that person as ``person_id``; every resolved column is kept."""
     keep = (F.col("n_distinct_persons") == 1) & (
         (F.col("bad_id_flag") == 0)
         | ((F.col("n_failures_to_link") == 0) & (F.col("n_agency_ids") == 3)))
+    return resolved.filter(keep).withColumn(
+        "person_id", F.coalesce("person_health", "person_welfare", "person_nbr"))
+
+
+def accept_links(resolved: DataFrame) -> DataFrame:
+    """Accepted rows (see :func:`accepted_rows`) with a text label of the link quality.
+    Kept rows are not deduplicated."""
     label = F.concat(
         F.col("n_agency_ids").cast("string"), F.lit(" agency ids - "),
         F.when(F.col("n_failures_to_link") == 0, F.lit("all linked - "))
          .otherwise(F.lit("one or more failures to link - ")),
         F.lit("all person ids agree"),
         F.when(F.col("bad_id_flag") == 1, F.lit(" - id duplicated elsewhere")).otherwise(F.lit("")))
-    return resolved.filter(keep).select(
-        F.coalesce("person_health", "person_welfare", "person_nbr").alias("person_id"),
-        label.alias("match_quality"))
+    return accepted_rows(resolved).select("person_id", label.alias("match_quality"))
 
 
 def attach_person(roster: DataFrame, concordance: DataFrame, key: str = "health_id") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortkit import presets as P
 from cohortkit.operators import attainment as A
 from cohortkit.operators import coverage as V
+from cohortkit.operators import linkage as K
 from cohortkit.plans import attainment, cohort, disability, linkage
 from cohortkit.plans.common import default_output, inputs
 from cohortkit.sources import checkpointed, replace_table
@@ -81,6 +82,13 @@ def approx_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root, V.approximate_count)
 
 
+def roster_branch_capture(spark: SparkSession, root: str) -> DataFrame:
+    """How many linked roster persons each service branch has and how many of them the
+    cohort found, to see whether capture differs by branch."""
+    accepted = K.accepted_rows(linkage.roster_link_resolve(spark, root))
+    return V.branch_capture(accepted, cohort.cohort_frame(spark, root))
+
+
 def cohort_attainment_profile(spark: SparkSession, root: str,
                               quarters=P.PANEL_QUARTERS) -> DataFrame:
     """People per quarter, cohort membership and highest qualification level.

@@ -6,7 +6,7 @@ Built on the linkage and cohort reference SQL, so these check the whole chain.
 from cohortkit.plans.attainment_sql import QUARTERLY_HIGHEST_SQL
 from cohortkit.plans.cohort_sql import COHORT_BUILD_SQL
 from cohortkit.plans.disability_sql import OBSERVATION_SPELLS_SQL
-from cohortkit.plans.linkage_sql import LINK_ACCEPT_SQL
+from cohortkit.plans.linkage_sql import LINK_ACCEPT_SQL, ROSTER_LINK_RESOLVE_SQL
 
 RESIDENT_FLAG_SQL = f"""
 WITH links AS ({LINK_ACCEPT_SQL})
@@ -118,3 +118,18 @@ WHERE s.startdate <= DATE '2019-12-31' AND s.finishdate >= DATE '2019-12-31'
   AND s.person_id IN (SELECT person_id FROM c WHERE status_2019 = 1)
 GROUP BY 1, 2
 """
+
+ROSTER_BRANCH_CAPTURE_SQL = f"""
+WITH r AS ({ROSTER_LINK_RESOLVE_SQL}), c AS ({COHORT_BUILD_SQL}),
+a AS (
+  SELECT coalesce(person_health, person_welfare, person_nbr) AS person_id,
+         upper(trim(branch)) AS branch
+  FROM r
+  WHERE n_distinct_persons = 1
+    AND (bad_id_flag = 0 OR (n_failures_to_link = 0 AND n_agency_ids = 3))
+)
+SELECT a.branch, count(DISTINCT a.person_id) AS n_linked,
+       count(DISTINCT CASE WHEN c.person_id IS NOT NULL THEN a.person_id END) AS n_identified
+FROM a LEFT JOIN c ON c.person_id = a.person_id
+GROUP BY a.branch
+"""

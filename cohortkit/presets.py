@@ -58,6 +58,15 @@ SURVEY_DIFFICULTY_SCALE = {"11": 0, "12": 1, "13": 2, "14": 2}
 CENSUS_EXCLUDED_AGES = ("000", "001", "002", "003", "004")
 EXCLUDED_ASSESSMENT_TYPE = "CA"
 MEASURES = ("hearing", "seeing", "walking", "remembering", "washing", "communication")
+# Disability support need codes that mark a severe difficulty, by measure.
+SUPPORT_NEED_CODES = {
+    "dv_hearing": (1003, 1004),
+    "dv_seeing": (1001, 1002),
+    "dv_walking": (1101, 1102, 1103, 1111),
+    "dv_remembering": (1201, 1202, 1203, 1208, 1299),
+    "dv_washing": (1402, 1403, 1404, 1405),
+    "dv_communication": (1005, 1006, 1801, 1803),
+}
 
 # School leaver attainment codes to qualification levels 1 to 4.
 LEAVER_LEVEL_CODES = {

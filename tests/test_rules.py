@@ -5,6 +5,7 @@ All rows are built here; ids and codes are made up.
 """
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -358,3 +359,15 @@ def test_age_labels_are_top_coded(spark):
     df = spark.createDataFrame([(1931,), (1932,), (None,)], "birth_year int")
     out = [r[0] for r in df.select(V.age_label(df.birth_year, 2021)).collect()]
     assert out == ["90+", "89", None]
+
+
+def test_support_needs_set_listed_measures_to_two(spark):
+    needs = frame(spark, "person_id bigint, assessment_id bigint, client_id bigint, code int",
+                  [(1, 10, 100, 1003), (1, 10, 100, 1111), (1, 10, 100, 9999), (2, 20, 200, 1201)])
+    assessments = frame(spark, "person_id bigint, assessment_id bigint, client_id bigint, "
+                               "completed_text string",
+                        [(1, 10, 100, "05MAR19 10:00"), (2, 20, 200, "not a date")])
+    out = Counter((r.person_id, r.event_date, r.dv_hearing, r.dv_walking, r.dv_remembering)
+                  for r in D.support_need_measures(needs, assessments).collect())
+    assert out == Counter([(1, d("2019-03-05"), None, 2, None), (1, d("2019-03-05"), None, None, None),
+                           (1, d("2019-03-05"), 2, None, None), (2, None, None, None, 2)])
