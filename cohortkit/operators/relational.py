@@ -1,0 +1,44 @@
+"""Small relational steps shared across jobs, named for what they do."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortkit.sources.sinks import conform
+
+
+def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows for which ``predicate`` is not true (a NULL predicate keeps the row), as a
+    DELETE would leave them."""
+    return df.filter(~F.coalesce(predicate, F.lit(False)))
+
+
+def exists_flag(df: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name`` = 1 when ``key`` occurs in ``members``, else 0, without fanning out
+    (members are reduced to distinct keys first)."""
+    marks = members.select(key).distinct().withColumn(name, F.lit(1))
+    return (df.join(marks, key, "left")
+              .withColumn(name, F.coalesce(F.col(name), F.lit(0))))
+
+
+def union_all(parts: Sequence[DataFrame], by_position: bool = False) -> DataFrame:
+    """Stack ``parts`` keeping duplicates; by name, or by position onto the first
+    part's schema."""
+    first = parts[0]
+    out = first
+    for part in parts[1:]:
+        out = out.union(conform(part, first.schema)) if by_position else out.unionByName(part)
+    return out
+
+
+def union_distinct(parts: Sequence[DataFrame]) -> DataFrame:
+    """Stack ``parts`` and drop duplicate rows (NULLs compare equal)."""
+    return union_all(parts).distinct()
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows in a stated order, for a quick look at a table."""
+    return df.orderBy(*order_by).limit(n)
