@@ -69,11 +69,14 @@ def build_qualification_panel(spark: SparkSession, root: str, panel: DataFrame,
     written. The panel is written to ``out_dir/panel``, which must not be where
     ``panel`` is read from; a rerun writes identical rows. Returns the stored panel.
     """
+    panel_path = os.path.join(out_dir, "panel")
+    target = os.path.abspath(panel_path.replace("file:", ""))
+    if any(os.path.abspath(f.replace("file:", "")).startswith(target) for f in panel.inputFiles()):
+        raise ValueError(f"the refreshed panel would overwrite its own input at {panel_path}")
     quarterly = quarterly_highest(spark, root)
     bands = A.level_bands(quarterly)
     A.assert_unique(bands, ["person_id", "quarter"])
     replace_table(A.provider_entities(quarterly), os.path.join(out_dir, "provider_entities"))
-    panel_path = os.path.join(out_dir, "panel")
     replace_table(refresh_panel(panel, bands), panel_path)
     return spark.read.parquet(panel_path)
 

@@ -120,8 +120,7 @@ def status_at_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_intake(spark: SparkSession, root: str) -> DataFrame:
-    valid, _ = L.validate_lookup(read_table(spark, root, "occupation_lookup"))
-    return valid
+    return intake_lookup(spark, root, default_output(spark, "occupation_lookup"))
 
 
 def intake_lookup(spark: SparkSession, root: str, out_dir: str) -> DataFrame:

@@ -279,3 +279,27 @@ def test_one_scan_per_reshape(spark):
 def test_schema_helper_builds_types_without_a_session():
     s = schema_of("a bigint, b decimal(18,2), c date")
     assert [f.dataType.simpleString() for f in s.fields] == ["bigint", "decimal(18,2)", "date"]
+
+
+def test_panel_refresh_never_writes_over_its_input(spark, scratch):
+    from cohortkit.operators import attainment as A
+    root = data_root("sf0.001")
+    first = attainment.build_qualification_panel(
+        spark, root, A.quarter_panel(read_table(spark, root, "people")), scratch)
+    before = rows_of(first)
+    with pytest.raises(ValueError):
+        attainment.build_qualification_panel(spark, root, spark.read.parquet(
+            os.path.join(scratch, "panel")), scratch)
+    assert rows_of(spark.read.parquet(os.path.join(scratch, "panel"))) == before
+    other = os.path.join(scratch, "second")
+    again = attainment.build_qualification_panel(
+        spark, root, spark.read.parquet(os.path.join(scratch, "panel")), other)
+    assert rows_of(again) == before
+
+
+def test_lookup_intake_writes_quarantine(spark):
+    valid = cohort.lookup_intake(spark, data_root("odd"))
+    assert valid.count() > 0
+    quarantine = spark.read.parquet(os.path.join(
+        spark.conf.get("spark.checkpoint.dir"), "outputs", "occupation_lookup", "quarantine"))
+    assert "reason" in quarantine.columns
