@@ -65,7 +65,8 @@ def build_qualification_panel(spark: SparkSession, root: str, panel: DataFrame,
                               out_dir: str) -> DataFrame:
     """Write the provider entity table and the refreshed panel under ``out_dir``.
 
-    The band rows are checked to be unique per person and quarter before anything is
+    The quarterly highest levels are stored once (``out_dir/quarterly_highest``) and
+    both outputs are derived from the stored copy. The band rows are checked to be unique per person and quarter before anything is
     written. The panel is written to ``out_dir/panel``, which must not be where
     ``panel`` is read from; a rerun writes identical rows. Returns the stored panel.
     """
@@ -73,7 +74,9 @@ def build_qualification_panel(spark: SparkSession, root: str, panel: DataFrame,
     target = os.path.abspath(panel_path.replace("file:", ""))
     if any(os.path.abspath(f.replace("file:", "")).startswith(target) for f in panel.inputFiles()):
         raise ValueError(f"the refreshed panel would overwrite its own input at {panel_path}")
-    quarterly = quarterly_highest(spark, root)
+    quarterly_path = os.path.join(out_dir, "quarterly_highest")
+    replace_table(quarterly_highest(spark, root), quarterly_path)
+    quarterly = spark.read.parquet(quarterly_path)
     bands = A.level_bands(quarterly)
     A.assert_unique(bands, ["person_id", "quarter"])
     replace_table(A.provider_entities(quarterly), os.path.join(out_dir, "provider_entities"))

@@ -49,7 +49,8 @@ def _report(spark: SparkSession, root: str, count: V.Counter,
             links: DataFrame | None = None, members: DataFrame | None = None) -> DataFrame:
     t = inputs(spark, root)
     links = links if links is not None else linkage.link_accept(spark, root)
-    members = members if members is not None else cohort.cohort_frame(spark, root)
+    if members is None:
+        members = checkpointed(cohort.cohort_frame(spark, root))
     capture = checkpointed(V.cohort_capture(
         V.resident_flag(links, t.residence_spells, t.people), members))
     return V.coverage_report(capture, V.source_overlap(members), t.people, count=count)
@@ -62,8 +63,8 @@ def build_coverage_report(spark: SparkSession, root: str, out_dir: str,
 
     ``links`` and ``members`` are the accepted roster links and the cohort, normally
     the stored outputs of the linkage and cohort builds; when omitted they are
-    computed from the tables under ``root``. The capture table is checkpointed once
-    and shared by the three report parts.
+    computed from the tables under ``root``. The cohort and the capture table are
+    checkpointed once and shared by the report parts.
     """
     path = os.path.join(out_dir, "coverage_report")
     replace_table(_report(spark, root, V.exact_count, links, members).coalesce(1), path)
@@ -71,10 +72,9 @@ def build_coverage_report(spark: SparkSession, root: str, out_dir: str,
 
 
 def coverage_report_build(spark: SparkSession, root: str) -> DataFrame:
-    out = default_output(spark, "coverage")
-    links = linkage.build_roster_links(spark, root, os.path.join(out, "links"))
-    members = cohort.build_cohort(spark, root, os.path.join(out, "cohort"))
-    return build_coverage_report(spark, root, out, links, members)
+    """The coverage report from the tables under ``root``, with the accepted links and
+    the cohort computed on the way (the cohort once, checkpointed)."""
+    return build_coverage_report(spark, root, default_output(spark, "coverage"))
 
 
 def approx_coverage_report(spark: SparkSession, root: str) -> DataFrame:

@@ -66,7 +66,8 @@ def build_disability_spells(spark: SparkSession, root: str, out_dir: str,
                             view_prefix: str = "functional_disability_") -> DataFrame:
     """End-to-end disability build.
 
-    1. Append each recoded source to a typed staging table (one folder per run).
+    1. Append the recoded sources to a typed staging table (one folder per run); the
+       census and survey recodes come from one scan of the survey returns.
     2. Collapse, score and drop observations with no measure; store them as the
        observation table, bucketed and sorted by person.
     3. Reshape and close spells from the stored observations; store the spells
@@ -78,8 +79,7 @@ def build_disability_spells(spark: SparkSession, root: str, out_dir: str,
     t = inputs(spark, root)
     survey, care = t.survey_returns, t.care_assessments
     staging = scratch_path(spark, "disability-staging")
-    for part in (D.census_disability(survey), D.survey_disability(survey),
-                 D.care_disability(care)):
+    for part in (D.survey_returns_disability(survey), D.care_disability(care)):
         append_typed(part, staging, D.OBSERVATION_SCHEMA)
     staged = spark.read.schema(D.OBSERVATION_SCHEMA).parquet(staging)
     scored = D.overall_severity(D.collapse_observations(staged))
