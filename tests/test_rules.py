@@ -386,3 +386,23 @@ def test_relational_helpers(spark):
     assert stacked.count() == 4 and stacked.schema == df.schema
     assert R.union_distinct([df, df]).count() == 3
     assert [r.k for r in R.preview(df, ["k"], 2).collect()] == [1, 2]
+
+
+def test_claims_journeys_and_visas(spark):
+    claims = frame(spark, "person_id bigint, lodgement_date date, occupation_text string",
+                   [(1, d("2019-01-02"), "armed forces  "), (2, d("2019-01-03"), "ARMED FORCE")])
+    out = E.claim_text_evidence(claims).collect()
+    assert [(r.person_id, r.source, r.occ_code, r.start_date) for r in out] == [
+        (1, "ACC", "51551", d("2019-01-02"))]
+    journeys = frame(spark, "person_id bigint, journey_date date, occupation_code string",
+                     [(1, d("2019-02-01"), "1392"), (2, d("2019-02-02"), "441111 "),
+                      (3, d("2019-02-03"), "139"), (4, d("2019-02-04"), "4411 1"), (5, None, None)])
+    got = {r.person_id: r.occ_standard for r in E.journey_length_evidence(journeys).collect()}
+    assert got == {1: "ANZSCO 2006 4-digit", 2: "ANZSCO 2006 6-digit"}
+    occ = frame(spark, "person_id bigint, application_id bigint, occupation_code string, scheme int",
+                [(1, 10, "51551", 0), (1, 10, "51551", 0), (2, 20, "441111", 1),
+                 (3, 30, "441111", 0), (4, 40, "51551", 1)])
+    dec = frame(spark, "person_id bigint, application_id bigint, decision_date date",
+                [(1, 10, d("2018-05-01")), (2, 20, d("2018-06-01")), (3, 30, d("2018-07-01"))])
+    visas = sorted((r.person_id, r.start_date) for r in E.visa_scheme_evidence(occ, dec).collect())
+    assert visas == [(1, d("2018-05-01")), (2, d("2018-06-01"))]
