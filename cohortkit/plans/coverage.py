@@ -82,6 +82,15 @@ def approx_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root, V.approximate_count)
 
 
+def cohort_residence_funnel(spark: SparkSession, root: str,
+                            year: int = P.REPORT_YEAR) -> DataFrame:
+    """The population funnel for cohort members: how many are resident in ``year``,
+    off the spine, or otherwise outside the resident population."""
+    t = inputs(spark, root)
+    members = cohort.cohort_frame(spark, root).select("person_id")
+    return V.population_funnel(V.resident_flag(members, t.residence_spells, t.people, year))
+
+
 def roster_branch_capture(spark: SparkSession, root: str) -> DataFrame:
     """How many linked roster persons each service branch has and how many of them the
     cohort found, to see whether capture differs by branch."""

@@ -133,3 +133,21 @@ SELECT a.branch, count(DISTINCT a.person_id) AS n_linked,
 FROM a LEFT JOIN c ON c.person_id = a.person_id
 GROUP BY a.branch
 """
+
+COHORT_RESIDENCE_FUNNEL_SQL = f"""
+WITH c AS ({COHORT_BUILD_SQL}),
+f AS (
+  SELECT c.person_id,
+         CASE WHEN EXISTS (SELECT 1 FROM residence_spells r WHERE r.person_id = c.person_id
+                           AND year(r.start_date) <= 2021 AND year(r.end_date) >= 2021)
+              THEN 1 ELSE 0 END AS res_pop_2021,
+         p.spine_ind
+  FROM c LEFT JOIN people p ON p.person_id = c.person_id
+)
+SELECT res_pop_2021, 'population definition' AS col1,
+       CASE WHEN res_pop_2021 = 1 THEN 'In population'
+            WHEN res_pop_2021 = 0 AND spine_ind = 0 THEN 'Not on spine'
+            ELSE 'Not in population' END AS val1,
+       count(DISTINCT person_id) AS n
+FROM f GROUP BY 1, 2, 3
+"""

@@ -303,3 +303,38 @@ def test_lookup_intake_writes_quarantine(spark):
     quarantine = spark.read.parquet(os.path.join(
         spark.conf.get("spark.checkpoint.dir"), "outputs", "occupation_lookup", "quarantine"))
     assert "reason" in quarantine.columns
+
+
+def test_a_person_with_a_third_of_all_returns(spark):
+    from cohortkit.operators import payments as M
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        person = 1 if i % 3 == 0 else rng.randrange(2, 300)
+        month = dt.date(2010 + rng.randrange(0, 12), rng.randrange(1, 13), 1)
+        end = (month.replace(day=28) + dt.timedelta(days=4))
+        end = end - dt.timedelta(days=end.day)
+        amount = Decimal(rng.randrange(-500, 90000)) / 100
+        rows.append((person, 4400000001 if i % 5 else 77, end, amount, dt.datetime(2023, 1, 1)))
+    df = spark.createDataFrame(rows, DECLARED["payroll_returns"])
+    got = {r.person_id: (r.last_payment, r.earnings_last12months)
+           for r in M.trailing_earnings(df).collect()}
+    want = {}
+    for p, e, d_, a, _ in rows:
+        if e == 4400000001 and a > Decimal("5.00"):
+            want.setdefault(p, []).append((d_, a))
+    for p, pays in want.items():
+        last = max(d_ for d_, _ in pays)
+        try:
+            floor = last.replace(year=last.year - 1)
+        except ValueError:
+            floor = last.replace(year=last.year - 1, day=28)
+        assert got[p] == (last, sum(a for d_, a in pays if floor <= d_ <= last))
+    assert set(got) == set(want)
+    plan = _plan(M.trailing_earnings(df))
+    assert "partial_sum(gross_amt" in plan
+
+
+def test_dominant_employer_is_reduced_per_person_first(spark):
+    plan = _plan(cohort.modal_employer(spark, data_root("sf0.001")))
+    assert "partial_count(distinct" in plan or "functions=[]" in plan
