@@ -1,21 +1,26 @@
 """The cohort: one row per person with any service signal.
 
-Evidence rows, the payroll summary and the benefit summary are stacked as one tall
-table of per-person signals (each part filling only its own columns) and reduced
-with a single ``groupBy(person_id)`` using ``max``. That replaces a chain of left
-joins, needs one shuffle on person for the final step, and keeps three-state flags
-intact: a person with no row of a source gets NULL, never 0.
+Evidence rows, benefit ledger rows and qualifying payroll rows are stacked as one tall
+table of per-person signals (each part filling only its own columns) and reduced by a
+single ``groupBy(person_id)``: flags and the last payment take the maximum, first
+receipt dates the minimum. That replaces a chain of per-source aggregations and left
+joins with one shuffle on person, partial aggregation shrinks the large payroll table
+map-side before it moves, and three-state flags stay intact: a person with no row of
+a source gets NULL, never 0.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit import presets as P
+from cohortkit.functions import flag, flag_or_null
+from cohortkit.operators.payments import qualifying_payroll
 
 # Evidence flag columns: (column, source tag or None for all sources, evidence field).
 EVIDENCE_FLAGS = (
@@ -36,9 +41,15 @@ STATUS_COLUMNS = tuple(P.STATUS_CUTOFFS)
 COHORT_COLUMNS = MATRIX_COLUMNS + STATUS_COLUMNS
 
 
-def _signals(evidence: DataFrame, benefits: DataFrame, payroll: DataFrame) -> DataFrame:
-    types = {"first_t1": "date", "first_t2": "date", "first_t3": "date", "last_payment": "date"}
-    wide = [c for c, _, _ in EVIDENCE_FLAGS] + list(BENEFIT_COLUMNS) + list(PAYROLL_COLUMNS) \
+TIERS = {1: ("msd_pension", "first_t1"), 2: ("msd_supplementary", "first_t2"),
+         3: ("msd_lumpsum", "first_t3")}
+FIRST_DATES = ("first_t1", "first_t2", "first_t3")
+
+
+def _signals(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame,
+             years: Mapping[str, int]) -> DataFrame:
+    types = {c: "date" for c in FIRST_DATES + ("last_payment",)}
+    wide = [c for c, _, _ in EVIDENCE_FLAGS] + list(BENEFIT_COLUMNS) + list(years) \
         + ["last_payment"]
 
     def part(df: DataFrame, given: Mapping[str, Column]) -> DataFrame:
@@ -48,9 +59,15 @@ def _signals(evidence: DataFrame, benefits: DataFrame, payroll: DataFrame) -> Da
 
     ev = {c: (F.col(field) if tag is None else F.when(F.col("source") == tag, F.col(field)))
           for c, tag, field in EVIDENCE_FLAGS}
-    bn = {c: F.col(c) for c in BENEFIT_COLUMNS}
-    pr = {c: F.col(c) for c in PAYROLL_COLUMNS + ("last_payment",)}
-    return part(evidence, ev).unionByName(part(benefits, bn)).unionByName(part(payroll, pr))
+    bn = {"msd_anypayment": F.lit(1)}
+    for tier, (flag_name, first_name) in TIERS.items():
+        is_tier = F.col("tier_payment") == tier
+        bn[flag_name] = flag(is_tier)
+        bn[first_name] = F.when(is_tier, F.col("start_date"))
+    pr = {name: flag_or_null(F.col("period_date").between(dt.date(y, 1, 1), dt.date(y, 12, 31)))
+          for name, y in years.items()}
+    pr["last_payment"] = F.col("period_date")
+    return part(evidence, ev).unionByName(part(ledger, bn)).unionByName(part(payroll, pr))
 
 
 def status_columns(last: Column, cutoffs: Mapping[str, dt.date] = P.STATUS_CUTOFFS) -> list[Column]:
@@ -59,26 +76,37 @@ def status_columns(last: Column, cutoffs: Mapping[str, dt.date] = P.STATUS_CUTOF
             for name, c in cutoffs.items()]
 
 
-def cohort(evidence: DataFrame, benefits: DataFrame, payroll: DataFrame,
+def cohort(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame,
+           employer: int = P.DEFENCE_EMPLOYER, min_amount: Decimal = P.MIN_PAYMENT,
+           current_from: dt.date = P.CURRENT_EMPLOYEE_FROM,
+           years: Mapping[str, int] = P.ACTIVITY_YEARS,
            cutoffs: Mapping[str, dt.date] = P.STATUS_CUTOFFS) -> DataFrame:
     """One row per person of the population: evidence flags, benefit and payroll
     summaries, and status at each cutoff.
 
-    ``evidence`` has evidence-stack rows, ``benefits`` is a benefit summary and
-    ``payroll`` a payroll summary (both one row per person).
+    ``evidence`` has evidence-stack rows, ``ledger`` benefit-ledger rows and
+    ``payroll`` raw payroll returns (only qualifying ones count).
     """
-    signals = _signals(evidence, benefits, payroll)
+    qualifying = qualifying_payroll(payroll, employer, min_amount)
+    signals = _signals(evidence, ledger, qualifying, years)
     names = [c for c in signals.columns if c != "person_id"]
-    merged = signals.groupBy("person_id").agg(*[F.max(c).alias(c) for c in names])
-    return merged.select(*MATRIX_COLUMNS, *status_columns(F.col("last_payment"), cutoffs))
+    merged = signals.groupBy("person_id").agg(
+        *[(F.min(c) if c in FIRST_DATES else F.max(c)).alias(c) for c in names])
+    last = F.col("last_payment")
+    paid = last.isNotNull()
+    return merged.select(
+        *[c for c in MATRIX_COLUMNS if c not in PAYROLL_COLUMNS],
+        F.when(paid, flag(last < F.lit(current_from))).alias("ir_prevemployee"),
+        F.when(paid, flag(last >= F.lit(current_from))).alias("ir_currentemployee"),
+        *years, *status_columns(last, cutoffs))
 
 
-def evidence_matrix(evidence: DataFrame, benefits: DataFrame, payroll: DataFrame) -> DataFrame:
-    return cohort(evidence, benefits, payroll).select(*MATRIX_COLUMNS)
+def evidence_matrix(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame) -> DataFrame:
+    return cohort(evidence, ledger, payroll).select(*MATRIX_COLUMNS)
 
 
-def status_at_cutoff(evidence: DataFrame, benefits: DataFrame, payroll: DataFrame) -> DataFrame:
-    return cohort(evidence, benefits, payroll).select("person_id", *STATUS_COLUMNS)
+def status_at_cutoff(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame) -> DataFrame:
+    return cohort(evidence, ledger, payroll).select("person_id", *STATUS_COLUMNS)
 
 
 def population(evidence: DataFrame, spans: DataFrame, benefits: DataFrame) -> DataFrame:

@@ -18,19 +18,16 @@ from cohortkit.sources import Inputs, read_table, replace_table
 
 @dataclass
 class CohortParts:
-    """The intermediate results the cohort is assembled from (all lazy)."""
+    """The record sets the cohort is assembled from (all lazy)."""
     evidence: DataFrame
     ledger: DataFrame
-    benefits: DataFrame
     payroll: DataFrame
 
 
 def cohort_parts(t: Inputs) -> CohortParts:
-    ledger = M.benefit_ledger(t.benefit_payments)
     return CohortParts(evidence=E.evidence_stack(t.survey_returns, t.registrations,
                                                  t.occupation_lookup),
-                       ledger=ledger, benefits=M.benefit_summary(ledger),
-                       payroll=M.payroll_summary(t.payroll_returns))
+                       ledger=M.benefit_ledger(t.benefit_payments), payroll=t.payroll_returns)
 
 
 def coded_evidence(spark: SparkSession, root: str) -> DataFrame:
@@ -103,12 +100,13 @@ def benefit_spans(spark: SparkSession, root: str) -> DataFrame:
 def population_union(spark: SparkSession, root: str) -> DataFrame:
     t = inputs(spark, root)
     p = cohort_parts(t)
-    return C.population(p.evidence, M.employment_span(t.payroll_returns), p.benefits)
+    return C.population(p.evidence, M.employment_span(t.payroll_returns),
+                        M.benefit_summary(p.ledger))
 
 
 def cohort_frame(spark: SparkSession, root: str) -> DataFrame:
     p = cohort_parts(inputs(spark, root))
-    return C.cohort(p.evidence, p.benefits, p.payroll)
+    return C.cohort(p.evidence, p.ledger, p.payroll)
 
 
 def evidence_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +144,7 @@ def build_cohort(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         getattr(t, name)
     p = cohort_parts(t)
     cohort_path = os.path.join(out_dir, "cohort")
-    replace_table(C.cohort(p.evidence, p.benefits, p.payroll), cohort_path)
+    replace_table(C.cohort(p.evidence, p.ledger, p.payroll), cohort_path)
     stored = spark.read.parquet(cohort_path)
     replace_table(stored.filter(F.col("status_2019") == 1), os.path.join(out_dir, "cohort_2019"))
     replace_table(M.benefit_spans(p.ledger), os.path.join(out_dir, "benefit_spans"))

@@ -56,8 +56,8 @@ def test_census_row_matching_on_industry_only_keeps_a_zero_occupation_flag(spark
     rows = [dict(person_id=7, collection="CEN2013", ref_date=d("2013-03-05"),
                  occupation_code="999999", industry_code="O760000")]
     ev = E.coded_evidence(survey(spark, rows))
-    benefits = M.benefit_summary(M.benefit_ledger(frame(spark, "benefit_payments", [])))
-    payroll = M.payroll_summary(frame(spark, "payroll_returns", []))
+    benefits = M.benefit_ledger(frame(spark, "benefit_payments", []))
+    payroll = frame(spark, "payroll_returns", [])
     row = C.cohort(ev, benefits, payroll).collect()
     assert len(row) == 1
     r = row[0]
@@ -74,8 +74,8 @@ def test_status_flags_from_the_last_payment(spark):
     pay = frame(spark, "payroll_returns",
                 [(1, 4400000001, d("2018-12-31"), Decimal("100.00"), dt.datetime(2019, 1, 5))])
     ev = E.coded_evidence(survey(spark, []))
-    benefits = M.benefit_summary(M.benefit_ledger(frame(spark, "benefit_payments", [])))
-    r = C.cohort(ev, benefits, M.payroll_summary(pay)).first()
+    benefits = M.benefit_ledger(frame(spark, "benefit_payments", []))
+    r = C.cohort(ev, benefits, pay).first()
     assert (r.status_2019, r.status_1_year_2019, r.status_2021, r.status_1_year_2021) == (1, 0, 1, 1)
     assert (r.ir_prevemployee, r.ir_currentemployee, r.employee2019) == (1, 0, None)
 
