@@ -338,3 +338,9 @@ def test_a_person_with_a_third_of_all_returns(spark):
 def test_dominant_employer_is_reduced_per_person_first(spark):
     plan = _plan(cohort.modal_employer(spark, data_root("sf0.001")))
     assert "partial_count(distinct" in plan or "functions=[]" in plan
+
+
+def test_cohort_needs_one_shuffle(spark):
+    plan = _plan(cohort.cohort_frame(spark, data_root("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_max" in plan
