@@ -344,3 +344,10 @@ def test_cohort_needs_one_shuffle(spark):
     plan = _plan(cohort.cohort_frame(spark, data_root("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_max" in plan
+
+
+def test_command_line_runs_a_build(spark, scratch, capsys):
+    from cohortkit.__main__ import main
+    assert main(["lookup", "--root", data_root("sf0.001"), "--out", scratch]) == 0
+    assert "rows written" in capsys.readouterr().out
+    assert spark.read.parquet(os.path.join(scratch, "valid")).count() > 0
