@@ -254,10 +254,10 @@ def _plan(df):
 @pytest.mark.parametrize("query", [cohort.cohort_frame, linkage.link_accept,
                                    coverage.demographic_profile, disability.observation_spells,
                                    attainment.quarterly_highest])
-def test_plans_stay_in_the_jvm_without_cartesian_products(spark, query):
+def test_plans_stay_in_the_jvm_without_cartesian_products_or_global_windows(spark, query):
     plan = _plan(query(spark, data_root("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-                "BroadcastNestedLoopJoin"):
+                "BroadcastNestedLoopJoin", "SinglePartition"):
         assert bad not in plan
 
 
