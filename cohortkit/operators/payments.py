@@ -54,7 +54,7 @@ def payroll_summary(payroll: DataFrame, employer: int = P.DEFENCE_EMPLOYER,
                     min_amount: Decimal = P.MIN_PAYMENT,
                     current_from: dt.date = P.CURRENT_EMPLOYEE_FROM,
                     years: Mapping[str, int] = P.ACTIVITY_YEARS) -> DataFrame:
-    """Everything the cohort needs from payroll, one row per employee.
+    """Payroll summary per defence employee, one row each.
 
     ``first_payment`` and ``last_payment``; ``earnings_last12months``, the total over
     the year up to and including the last payment (both ends included, so up to 13
@@ -157,3 +157,16 @@ def benefit_spans(ledger: DataFrame) -> DataFrame:
     return (ledger.groupBy("person_id", "serv_code")
                   .agg(F.min("start_date").alias("earliest_receipt"),
                        F.max("end_date").alias("latest_receipt")))
+
+
+def benefit_timeline(summary: DataFrame, spans: DataFrame) -> DataFrame:
+    """Days from the last defence payment to the first receipt of each benefit tier,
+    for people with both; negative when the benefit began while still employed, NULL
+    for a tier never received. ``summary`` is a benefit summary, ``spans`` an
+    employment span table (both one row per person)."""
+    joined = summary.join(spans.select("person_id", "last_payment"), "person_id", "inner")
+    return joined.select(
+        "person_id", "last_payment",
+        *[c for t in (1, 2, 3) for c in (
+            F.col(f"first_t{t}"),
+            F.datediff(F.col(f"first_t{t}"), F.col("last_payment")).alias(f"days_to_t{t}"))])

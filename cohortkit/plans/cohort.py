@@ -104,6 +104,14 @@ def population_union(spark: SparkSession, root: str) -> DataFrame:
                         M.benefit_summary(p.ledger))
 
 
+def cohort_benefit_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """For people who left (or still hold) defence employment and received a service
+    benefit: how long after their last defence payment each benefit tier began."""
+    t = inputs(spark, root)
+    summary = M.benefit_summary(M.benefit_ledger(t.benefit_payments))
+    return M.benefit_timeline(summary, M.employment_span(t.payroll_returns))
+
+
 def cohort_frame(spark: SparkSession, root: str) -> DataFrame:
     p = cohort_parts(inputs(spark, root))
     return C.cohort(p.evidence, p.ledger, p.payroll)

@@ -257,3 +257,11 @@ SELECT occ_text_raw, service_related, ex_service FROM k
 WHERE occ_text_raw IS NOT NULL AND trim(occ_text_raw) <> '' AND service_related IN (0, 1)
   AND (ex_service IS NULL OR ex_service IN (0, 1)) AND n = 1
 """
+
+COHORT_BENEFIT_TIMELINE_SQL = f"""
+SELECT b.person_id, s.last_payment,
+       b.first_t1, CAST(date_diff('day', s.last_payment, b.first_t1) AS INTEGER) AS days_to_t1,
+       b.first_t2, CAST(date_diff('day', s.last_payment, b.first_t2) AS INTEGER) AS days_to_t2,
+       b.first_t3, CAST(date_diff('day', s.last_payment, b.first_t3) AS INTEGER) AS days_to_t3
+FROM ({BENEFIT_SUMMARY_SQL}) b JOIN ({EMPLOYMENT_SPAN_SQL}) s ON s.person_id = b.person_id
+"""
