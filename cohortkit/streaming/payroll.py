@@ -21,7 +21,8 @@ result. Folder layout under the output folder ``out``:
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,13 @@ def payroll_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
 
 def _append_changes(df: DataFrame, path: str, epoch: int,
                     partition_by: Sequence[str] = ()) -> None:
-    writer = df.withColumn(EPOCH, F.lit(epoch).cast("bigint")).write.mode("append")
+    tagged = df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # One file per partition value and batch, not one per task and value.
+        tagged.repartition(*partition_by).write.mode("append").partitionBy(*partition_by) \
+            .parquet(path)
+    else:
+        tagged.write.mode("append").parquet(path)
 
 
 def current(spark: SparkSession, path: str, keys: Sequence[str],
@@ -68,11 +72,44 @@ def current(spark: SparkSession, path: str, keys: Sequence[str],
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle partitions while a streaming query starts.
+
+    A stateful query fixes its number of state partitions when it first starts (the
+    query clones the session then, and restarts take the number from the
+    checkpoint), so this sets the state layout without changing the session.
+    """
+    if n is None:
+        yield
+        return
+    old = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, old)
+
+
+def _start(writer_of: Callable[[], object], spark: SparkSession,
+           state_partitions: int | None) -> StreamingQuery:
+    with _partitions(spark, state_partitions):
+        return writer_of().start()
+
+
 def start_employment_spans(returns: DataFrame, out: str, checkpoint: str,
                            employer: int = P.DEFENCE_EMPLOYER,
                            min_amount: Decimal = P.MIN_PAYMENT,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep first and last paid month and the number of qualifying returns per person."""
+                           available_now: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Keep first and last paid month and the number of qualifying returns per person.
+
+    ``state_partitions`` sets how many partitions hold the per-person state (default:
+    the session's shuffle partitions when the query first starts).
+    """
     spans = (qualifying_payroll(returns, employer, min_amount)
              .groupBy("person_id")
              .agg(F.min("period_date").alias("first_payment"),
@@ -83,10 +120,11 @@ def start_employment_spans(returns: DataFrame, out: str, checkpoint: str,
     def publish(batch: DataFrame, epoch: int) -> None:
         _append_changes(batch, path, epoch)
 
-    writer = (spans.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def writer():
+        w = (spans.writeStream.outputMode("update").foreachBatch(publish)
+             .option("checkpointLocation", checkpoint))
+        return w.trigger(availableNow=True) if available_now else w
+    return _start(writer, returns.sparkSession, state_partitions)
 
 
 def current_spans(spark: SparkSession, out: str) -> DataFrame:
@@ -97,7 +135,8 @@ def current_spans(spark: SparkSession, out: str) -> DataFrame:
 def start_monthly_headcount(returns: DataFrame, out: str, checkpoint: str,
                             employer: int = P.DEFENCE_EMPLOYER,
                             min_amount: Decimal = P.MIN_PAYMENT,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Keep, per payroll month, the distinct people paid and their total pay.
 
     The state holds qualifying pay per (month, person). After each batch the months it
@@ -121,10 +160,11 @@ def start_monthly_headcount(returns: DataFrame, out: str, checkpoint: str,
                        F.sum("amount").cast("decimal(28,2)").alias("total_amt")))
         _append_changes(months, monthly_path, epoch)
 
-    writer = (person_month.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def writer():
+        w = (person_month.writeStream.outputMode("update").foreachBatch(publish)
+             .option("checkpointLocation", checkpoint))
+        return w.trigger(availableNow=True) if available_now else w
+    return _start(writer, returns.sparkSession, state_partitions)
 
 
 def current_headcount(spark: SparkSession, out: str) -> DataFrame:
