@@ -34,23 +34,62 @@ def _tag(column: str, tags: Mapping[str, str]) -> Column:
     return expr
 
 
-def coded_evidence(survey: DataFrame, occupations: Sequence[str] = P.DEFENCE_OCCUPATIONS,
-                   industry: str = P.DEFENCE_INDUSTRY) -> DataFrame:
-    """Census and social survey rows whose occupation (or, for censuses, industry) code
-    is a defence code, flagged separately by criterion."""
+def _coded_rule(occupations: Sequence[str], industry: str) -> tuple[Column, dict[str, Column]]:
+    """Which census and social survey rows are evidence, and their evidence columns."""
     census = F.col("collection").isin("CEN2013", "CEN2018")
     gss = F.col("collection") == "GSS"
     occ = F.coalesce(in_codes("occupation_code", occupations), F.lit(False))
     ind = F.coalesce(code("industry_code") == industry, F.lit(False))
-    kept = survey.filter((census & (occ | ind)) | (gss & occ))
-    return kept.select(
-        "person_id", _tag("collection", P.SURVEY_SOURCE_TAGS).alias("source"),
-        F.col("occupation_code").alias("occ_code"),
-        F.when(census, F.col("industry_code")).alias("ind_code"),
-        F.col("ref_date").alias("start_date"), F.col("ref_date").alias("end_date"),
-        flag(occ).alias("occ_service"),
-        F.when(census, flag(ind)).alias("ind_defence"),
-        F.lit(None).cast("int").alias("ex_service"))
+    cols = {
+        "person_id": F.col("person_id"),
+        "source": _tag("collection", P.SURVEY_SOURCE_TAGS),
+        "occ_code": F.col("occupation_code"),
+        "ind_code": F.when(census, F.col("industry_code")),
+        "start_date": F.col("ref_date"), "end_date": F.col("ref_date"),
+        "occ_service": flag(occ),
+        "ind_defence": F.when(census, flag(ind)),
+        "ex_service": F.lit(None).cast("int"),
+    }
+    return (census & (occ | ind)) | (gss & occ), cols
+
+
+def coded_evidence(survey: DataFrame, occupations: Sequence[str] = P.DEFENCE_OCCUPATIONS,
+                   industry: str = P.DEFENCE_INDUSTRY) -> DataFrame:
+    """Census and social survey rows whose occupation (or, for censuses, industry) code
+    is a defence code, flagged separately by criterion."""
+    keep, cols = _coded_rule(occupations, industry)
+    return survey.filter(keep).select(*[cols[c].alias(c) for c in EVIDENCE_COLUMNS])
+
+
+def _era_rule(occupations: Sequence[str], industry: str, old_occupation: str,
+              old_industry: str, old_until: dt.date,
+              six_digit_from: dt.date) -> tuple[Column, dict[str, Column]]:
+    """Which labour force survey rows are evidence, and their evidence columns."""
+    d = F.col("ref_date")
+    old = d < F.lit(old_until)
+    occ = F.coalesce((old & (code("occupation_code_old") == old_occupation))
+                     | ((d > F.lit(six_digit_from)) & in_codes("occupation_code", occupations)),
+                     F.lit(False))
+    ind = F.coalesce((old & (code("industry_code_old") == old_industry))
+                     | (~old & (code("industry_code") == industry)), F.lit(False))
+    s = P.HLFS_STANDARDS
+    cols = {
+        "person_id": F.col("person_id"),
+        "source": F.lit(P.SURVEY_SOURCE_TAGS["HLFS"]),
+        "occ_code": F.when(old, F.col("occupation_code_old")).otherwise(F.col("occupation_code")),
+        "ind_code": F.when(old, F.col("industry_code_old")).otherwise(F.col("industry_code")),
+        "start_date": d, "end_date": d,
+        "occ_standard": (F.when(old, F.lit(s["occ_old"]))
+                          .when(d < F.lit(six_digit_from), F.lit(s["occ_three"]))
+                          .otherwise(F.lit(s["occ_six"]))),
+        "ind_standard": F.when(old, F.lit(s["ind_old"])).otherwise(F.lit(s["ind_new"])),
+        "occ_service": flag(occ), "ind_defence": flag(ind),
+        "ex_service": F.lit(None).cast("int"),
+    }
+    return (F.col("collection") == "HLFS") & d.isNotNull() & (occ | ind), cols
+
+
+ERA_COLUMNS = EVIDENCE_COLUMNS[:6] + ("occ_standard", "ind_standard") + EVIDENCE_COLUMNS[6:]
 
 
 def era_evidence(survey: DataFrame, occupations: Sequence[str] = P.DEFENCE_OCCUPATIONS,
@@ -68,25 +107,22 @@ def era_evidence(survey: DataFrame, occupations: Sequence[str] = P.DEFENCE_OCCUP
     but cannot match on occupation, so labels and matches are separate predicates.
     Date comparisons (not year extraction) keep the era filters pushable to the scan.
     """
-    d = F.col("ref_date")
-    old = d < F.lit(old_until)
-    occ = F.coalesce((old & (code("occupation_code_old") == old_occupation))
-                     | ((d > F.lit(six_digit_from)) & in_codes("occupation_code", occupations)),
-                     F.lit(False))
-    ind = F.coalesce((old & (code("industry_code_old") == old_industry))
-                     | (~old & (code("industry_code") == industry)), F.lit(False))
-    s = P.HLFS_STANDARDS
-    kept = survey.filter((F.col("collection") == "HLFS") & d.isNotNull() & (occ | ind))
-    return kept.select(
-        "person_id", F.lit(P.SURVEY_SOURCE_TAGS["HLFS"]).alias("source"),
-        F.when(old, F.col("occupation_code_old")).otherwise(F.col("occupation_code")).alias("occ_code"),
-        F.when(old, F.col("industry_code_old")).otherwise(F.col("industry_code")).alias("ind_code"),
-        d.alias("start_date"), d.alias("end_date"),
-        F.when(old, F.lit(s["occ_old"])).when(d < F.lit(six_digit_from), F.lit(s["occ_three"]))
-         .otherwise(F.lit(s["occ_six"])).alias("occ_standard"),
-        F.when(old, F.lit(s["ind_old"])).otherwise(F.lit(s["ind_new"])).alias("ind_standard"),
-        flag(occ).alias("occ_service"), flag(ind).alias("ind_defence"),
-        F.lit(None).cast("int").alias("ex_service"))
+    keep, cols = _era_rule(occupations, industry, old_occupation, old_industry, old_until,
+                           six_digit_from)
+    return survey.filter(keep).select(*[cols[c].alias(c) for c in ERA_COLUMNS])
+
+
+def survey_evidence(survey: DataFrame) -> DataFrame:
+    """Census, social survey and labour force survey evidence from one scan of the
+    survey returns; equal to the union of :func:`coded_evidence` and
+    :func:`era_evidence` without the standard labels."""
+    coded_keep, coded = _coded_rule(P.DEFENCE_OCCUPATIONS, P.DEFENCE_INDUSTRY)
+    era_keep, era = _era_rule(P.DEFENCE_OCCUPATIONS, P.DEFENCE_INDUSTRY, P.HLFS_OLD_OCCUPATION,
+                              P.HLFS_OLD_INDUSTRY, P.HLFS_OLD_STANDARD_END,
+                              P.HLFS_SIX_DIGIT_FROM)
+    is_hlfs = F.col("collection") == "HLFS"
+    return survey.filter(coded_keep | era_keep).select(*[
+        F.when(is_hlfs, era[c]).otherwise(coded[c]).alias(c) for c in EVIDENCE_COLUMNS])
 
 
 def registration_roles(regs: DataFrame) -> DataFrame:
@@ -143,12 +179,9 @@ def text_evidence(roles: DataFrame, lookup: DataFrame,
 
 def evidence_stack(survey: DataFrame, regs: DataFrame, lookup: DataFrame) -> DataFrame:
     """All occupation and industry evidence on one schema; nothing merged or dropped."""
-    parts = [coded_evidence(survey), era_evidence(survey).drop("occ_standard", "ind_standard"),
-             text_evidence(registration_roles(regs), lookup)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*EVIDENCE_COLUMNS)
+    return (survey_evidence(survey)
+            .unionByName(text_evidence(registration_roles(regs), lookup))
+            .select(*EVIDENCE_COLUMNS))
 
 
 def text_code_profile(roles: DataFrame, lookup: DataFrame, term: str = "ARMY") -> DataFrame:

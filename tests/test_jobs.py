@@ -274,6 +274,8 @@ def test_one_scan_per_reshape(spark):
     assert plan.count("education_records") == 1
     long = _plan(disability.measures_to_long(spark, data_root("sf0.001")))
     assert long.count("survey_returns.parquet") == 1
+    stack = _plan(cohort.evidence_stack(spark, data_root("sf0.001")))
+    assert stack.count("survey_returns.parquet") == 1
 
 
 def test_schema_helper_builds_types_without_a_session():
