@@ -353,3 +353,63 @@ def test_command_line_runs_a_build(spark, scratch, capsys):
     assert main(["lookup", "--root", data_root("sf0.001"), "--out", scratch]) == 0
     assert "rows written" in capsys.readouterr().out
     assert spark.read.parquet(os.path.join(scratch, "valid")).count() > 0
+
+
+def _groups(items, keys):
+    """Union-find over (node, row) items linked by equal non-NULL key values."""
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for node, _ in items:
+        find(node)
+    for key in keys:
+        first = {}
+        for node, row in items:
+            k = key(row)
+            if k is None:
+                continue
+            if k in first:
+                a, b = find(node), find(first[k])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                first[k] = node
+    return {node: find(node) for node, _ in items}
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_roster_components_match_union_find(spark, size):
+    root = data_root(size)
+    got = linkage.roster_id_components(spark, root).collect()
+    rows = [tuple(r) for r in read_table(spark, root, "service_roster").distinct().collect()]
+    items = list(enumerate(rows))
+    comp = _groups(items, [lambda r, i=i: (i, r[i]) if r[i] is not None else None
+                           for i in range(3)])
+    want = {}
+    for node, row in items:
+        want.setdefault(comp[node], set()).add(row)
+    have = {}
+    for r in got:
+        have.setdefault(r.component, set()).add(tuple(r)[:5])
+    assert {frozenset(v) for v in have.values()} == {frozenset(v) for v in want.values()}
+    assert all(r.component_size == len(have[r.component]) for r in got)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_person_clusters_match_union_find(spark, size):
+    root = data_root(size)
+    conc = [(r.person_id, (r.person_id, r.health_id, r.welfare_id, None))
+            for r in read_table(spark, root, "concordance").collect()]
+    wel = [(r.person_id, (r.person_id, None, r.welfare_id, r.welfare_nbr))
+           for r in read_table(spark, root, "welfare_numbers").collect()]
+    comp = _groups(conc + wel, [lambda r, i=i: (i, r[i]) if r[i] is not None else None
+                                for i in (1, 2, 3)])
+    sizes = Counter(comp.values())
+    want = {(p, c, sizes[c]) for p, c in comp.items() if sizes[c] >= 2}
+    got = {tuple(r) for r in linkage.crosswalk_person_clusters(spark, root).collect()}
+    assert got == want and want
