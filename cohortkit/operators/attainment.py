@@ -129,26 +129,27 @@ def _dated_awards(awards: DataFrame) -> DataFrame:
 def highest_level_spells(awards: DataFrame) -> DataFrame:
     """Highest level held so far, as spells starting when a higher level is first reached.
 
-    A date starts a spell when its level beats every earlier level of the person. That
-    date is the first date reaching at least that level, so the record dates are found
-    by aggregation: each day's level ``L`` votes for every threshold ``t <= L`` (levels
-    are small integers from -1), and the earliest vote per threshold is a record exactly
-    when its level equals the threshold. Only record dates - at most one per level -
-    reach the closing window, however many awards a person has.
+    Let ``reached(t)`` be the first date with an award of level ``t`` or more. Level
+    ``t`` starts a spell exactly when ``reached(t)`` is earlier than ``reached(t + 1)``
+    (or no award reaches ``t + 1``): on that date some award reaches ``t`` and none goes
+    higher, and nothing earlier reached ``t``. Every award votes for each threshold from
+    -1 (the overseas level, the lowest) up to its level, so each person's thresholds are
+    consecutive integers. The first dates are one hash aggregation; the two windows that
+    follow see at most one row per level and person, however many awards a person has,
+    and share one partitioning by person.
     """
-    daily = (_dated_awards(awards).groupBy("person_id", "event_date")
-             .agg(F.max("qualification_level").alias("level")))
-    floor = F.lit(P.OVERSEAS_LEVEL)
-    votes = daily.select("person_id", "event_date", "level", F.explode(
-        F.sequence(F.least(F.col("level"), floor), F.col("level"))).alias("threshold"))
-    # Dates are unique per person here, so the earliest vote per threshold is unique.
-    first = votes.groupBy("person_id", "threshold").agg(
-        F.min("event_date").alias("startdate"),
-        F.min_by("level", "event_date").alias("qualification_level"))
-    records = (first.filter(F.col("qualification_level") == F.col("threshold"))
-               .select("person_id", "startdate", "qualification_level"))
-    w = Window.partitionBy("person_id").orderBy("startdate")
-    nxt = F.lead("startdate", 1).over(w)
+    votes = _dated_awards(awards).select(
+        "person_id", "event_date",
+        F.explode(F.sequence(F.least(F.col("qualification_level"), F.lit(P.OVERSEAS_LEVEL)),
+                             F.col("qualification_level"))).alias("qualification_level"))
+    reached = votes.groupBy("person_id", "qualification_level").agg(
+        F.min("event_date").alias("startdate"))
+    by_level = Window.partitionBy("person_id").orderBy("qualification_level")
+    higher = F.lead("startdate", 1).over(by_level)
+    records = (reached.withColumn("_higher", higher)
+               .filter(F.col("_higher").isNull() | (F.col("_higher") > F.col("startdate"))))
+    by_date = Window.partitionBy("person_id").orderBy("startdate")
+    nxt = F.lead("startdate", 1).over(by_date)
     return records.select("person_id", "qualification_level", "startdate",
                           F.when(nxt.isNull(), F.lit(OPEN_END))
                           .otherwise(F.date_sub(nxt, 1)).alias("finishdate"))
