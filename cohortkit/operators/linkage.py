@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.sources.sinks import checkpointed
+
 ID_COLUMNS = ("health_id", "welfare_id", "welfare_nbr")
 ROSTER_COLUMNS = ID_COLUMNS + ("branch", "intake_year")
 # Short names of the id columns in partner-count column names.
@@ -128,6 +130,28 @@ def _left_join_present(df: DataFrame, right: DataFrame, key: str,
     return left.join(right, cond, "left").select(*df.columns, *added)
 
 
+def _left_join_in_parts(df: DataFrame, right: DataFrame, key: str,
+                        added: Sequence[str]) -> DataFrame:
+    """Left join on ``key`` written as matched plus unmatched parts.
+
+    Adaptive execution can split a key held by very many ``right`` rows in an inner
+    join, but never on the right side of a left join. So matched rows come from an
+    inner join, rows without a match from an anti join against the distinct keys of
+    ``right`` (pre-aggregated, so a hot key shrinks to one row per partition), and rows
+    with a NULL key pass straight through. ``df`` is checkpointed first, so the three
+    parts read it from the checkpoint instead of repeating its lineage.
+    """
+    df = checkpointed(df)
+    right = right.filter(F.col(key).isNotNull())
+    nulls = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in added]
+    present = df.filter(F.col(key).isNotNull())
+    matched = present.join(right, key, "inner").select(*df.columns, *added)
+    unmatched = (present.join(right.select(key).distinct(), key, "left_anti")
+                 .select(*df.columns, *nulls))
+    missing = df.filter(F.col(key).isNull()).select(*df.columns, *nulls)
+    return matched.unionByName(unmatched).unionByName(missing)
+
+
 def conflict_flags(dedup: DataFrame) -> DataFrame:
     """Each deduplicated row with the six partner counts of its ids (0 for a NULL id)
     and ``bad_id_flag`` = 1 when any count is 2 or more."""
@@ -151,7 +175,8 @@ def resolve_links(flagged: DataFrame, concordance: DataFrame,
     ``person_nbr`` from the welfare number table; several matches give one row per
     combination. ``n_agency_ids`` counts present ids, ``n_failures_to_link`` those
     without a person, ``n_linked_ids`` those with one, and ``n_distinct_persons`` the
-    distinct persons found.
+    distinct persons found. An id held by very many crosswalk rows is split across
+    tasks (see :func:`_left_join_in_parts`).
     """
     routes = [("health_id", "person_health", concordance),
               ("welfare_id", "person_welfare", concordance),
@@ -160,7 +185,7 @@ def resolve_links(flagged: DataFrame, concordance: DataFrame,
     for key, person, table in routes:
         right = (table.filter(F.col(key).isNotNull())
                       .select(key, F.col("person_id").alias(person)))
-        out = _left_join_present(out, right, key, [person])
+        out = _left_join_in_parts(out, right, key, [person])
     present = [F.col(k).isNotNull() for k, _, _ in routes]
     linked = [F.col(k).isNotNull() & F.col(p).isNotNull() for k, p, _ in routes]
 
