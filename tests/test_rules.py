@@ -406,3 +406,29 @@ def test_claims_journeys_and_visas(spark):
                 [(1, 10, d("2018-05-01")), (2, 20, d("2018-06-01")), (3, 30, d("2018-07-01"))])
     visas = sorted((r.person_id, r.start_date) for r in E.visa_scheme_evidence(occ, dec).collect())
     assert visas == [(1, d("2018-05-01")), (2, d("2018-06-01"))]
+
+
+def test_resolve_links_with_an_id_held_by_many_persons(spark):
+    # Made-up crosswalk: health id 1 is held by 400 persons.
+    conc_rows = [(p, 1, None) for p in range(1000, 1400)] + [(5, 2, 20), (6, None, 21)]
+    conc = frame(spark, "concordance", conc_rows)
+    welfare = frame(spark, "welfare_numbers", [(5, 20, 200), (7, 22, 200)])
+    flagged = frame(spark, "health_id bigint, welfare_id bigint, welfare_nbr bigint, "
+                           "branch string, intake_year int, bad_id_flag int",
+                    [(1, None, None, "army", 1970, 0), (1, 21, 200, "navy", 1971, 0),
+                     (2, 20, 200, "air", 1972, 0), (None, None, None, None, None, 0),
+                     (3, None, None, "army", 1973, 0)])
+    got = Counter((r.health_id, r.welfare_id, r.welfare_nbr, r.person_health, r.person_welfare,
+                   r.person_nbr) for r in K.resolve_links(flagged, conc, welfare).collect())
+
+    def matches(rows, key_index, value):
+        hits = [r[0] for r in rows if value is not None and r[key_index] == value]
+        return hits or [None]
+    want = Counter()
+    for h, w, n, *_ in [tuple(r) for r in flagged.collect()]:
+        for ph in matches(conc_rows, 1, h):
+            for pw in matches(conc_rows, 2, w):
+                for pn in matches([(5, 20, 200), (7, 22, 200)], 2, n):
+                    want[(h, w, n, ph, pw, pn)] += 1
+    assert got == want
+    assert sum(got.values()) == 400 + 400 * 2 + 2 + 1 + 1
