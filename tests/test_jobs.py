@@ -413,3 +413,12 @@ def test_person_clusters_match_union_find(spark, size):
     want = {(p, c, sizes[c]) for p, c in comp.items() if sizes[c] >= 2}
     got = {tuple(r) for r in linkage.crosswalk_person_clusters(spark, root).collect()}
     assert got == want and want
+
+
+def test_session_helpers_keep_the_configured_checkpoint_folder(spark):
+    from cohortkit.session import build_session, ensure_checkpoint_dir, scratch_path
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert build_session() is spark
+    assert ensure_checkpoint_dir(spark, "/elsewhere") == configured
+    a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert a != b and a.startswith(configured) and not os.path.exists(a)
