@@ -422,3 +422,16 @@ def test_session_helpers_keep_the_configured_checkpoint_folder(spark):
     assert ensure_checkpoint_dir(spark, "/elsewhere") == configured
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(configured) and not os.path.exists(a)
+
+
+def test_parquet_lookup_and_split_views(spark, scratch):
+    from cohortkit.sources.sinks import drop_views, publish_split_views, write_split
+    path = os.path.join(scratch, "lookup")
+    spark.createDataFrame([("ARMY COOK", 1, None)], DECLARED["occupation_lookup"]).write.parquet(path)
+    assert [tuple(r) for r in read_lookup(spark, path).collect()] == [("ARMY COOK", 1, None)]
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "k bigint, part string")
+    write_split(df, os.path.join(scratch, "split"), "part")
+    names = publish_split_views(spark, os.path.join(scratch, "split"), "part", ["a", "b", "c"], "v_")
+    assert {v: spark.table(n).count() for v, n in names.items()} == {"a": 2, "b": 1, "c": 0}
+    drop_views(spark, names.values())
+    assert not spark.catalog.tableExists("v_a")
