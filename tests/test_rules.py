@@ -432,3 +432,30 @@ def test_resolve_links_with_an_id_held_by_many_persons(spark):
                     want[(h, w, n, ph, pw, pn)] += 1
     assert got == want
     assert sum(got.values()) == 400 + 400 * 2 + 2 + 1 + 1
+
+
+def test_a_person_with_a_third_of_all_observations(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for i in range(6000):
+        person = 1 if i % 3 == 0 else rng.randrange(2, 400)
+        day = dt.date(2000, 1, 1) + dt.timedelta(days=rng.randrange(0, 8000))
+        rows.append((person, rng.choice(["GSS", "HLFS", "IRAI"]), day, "hearing",
+                     rng.randrange(0, 3)))
+    long = frame(spark, LONG, rows)
+    spells = D.observation_spells(long).collect()
+    assert len(spells) == len(rows)
+    mine = sorted(((r[2], r[4], r[1]) for r in rows if r[0] == 1))
+    got = sorted((r.startdate, r.func_disability_ind, r.record_source, r.finishdate)
+                 for r in spells if r.person_id == 1)
+    for (start, ind, src), nxt, spell in zip(mine, mine[1:] + [None], got):
+        finish = dt.date(9999, 12, 31) if nxt is None else nxt[0] - dt.timedelta(days=1)
+        assert spell == (start, ind, src, finish)
+    scored = frame(spark, "person_id bigint, record_source string, event_date date, dv_hearing int",
+                   [(p, s, day, v) for p, s, day, _, v in rows])
+    latest = {r.person_id: (r.event_date, r.record_source) for r in
+              D.latest_observation(scored.dropDuplicates(["person_id", "record_source",
+                                                          "event_date"])).collect()}
+    newest = max(day for p, _, day, _, _ in rows if p == 1)
+    assert latest[1] == (newest, min(s for p, s, day, _, _ in rows if p == 1 and day == newest))
