@@ -21,7 +21,8 @@ _FALLBACK_BASES: dict[str, str] = {}
 def build_session(master: str | None = None, app_name: str = "cohortkit",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """Return a session with adaptive execution on and the web UI off.
+    """Return a session with adaptive execution on, the web UI off and streaming state
+    in RocksDB.
 
     ``checkpoint_dir`` is used only when the cluster configuration names none.
     """
@@ -31,7 +32,10 @@ def build_session(master: str | None = None, app_name: str = "cohortkit",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.parquet.compression.codec", "zstd"))
+               .config("spark.sql.parquet.compression.codec", "zstd")
+               # Streaming state (payroll spans, person-months) kept in RocksDB, off the heap.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
