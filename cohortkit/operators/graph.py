@@ -2,12 +2,16 @@
 
 Members of a group that share an id value are linked to the group's smallest member
 only (a star), never to each other, so a value held by a third of all rows adds one
-edge per row rather than all its pairs. Components are then found by label
-propagation with pointer jumping: every node repeatedly takes the smallest label
-among itself and its neighbours, then the label of its label. Labels only fall and
-stay inside the component, and at the fixed point every node carries the smallest
-node id of its component. Each round is checkpointed in the shared checkpoint folder,
-so lineage stays short and a lost executor recomputes one round at most.
+edge per row rather than all its pairs. Components are then found by alternating two
+rewrites of the edge list, which keep components intact and turn each into a star around
+its smallest node:
+
+* large star: every node links its larger neighbours to the smallest node it sees;
+* small star: every node links itself and its smaller neighbours to the smallest of them.
+
+The number of rewrites grows with the logarithm of a chain's length. Each result is stored
+as a table in the shared scratch space, so lineage stays short, size estimates stay true and
+a lost executor repeats one rewrite at most.
 """
 
 from __future__ import annotations
@@ -17,10 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.session import Scratch
 from cohortkit.sources.sinks import checkpointed
 
-MAX_ROUNDS = 100
-
 
 def star_edges(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Edges ``(src, dst)`` from every member to the smallest member sharing a non-NULL
@@ -37,35 +40,51 @@ def star_edges(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     return out.distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = (both.groupBy("src").agg(F.min("dst").alias("_low"))
+             .select("src", F.least("src", "_low").alias("_low")))
+    return (both.filter(F.col("dst") > F.col("src")).join(least, "src")
+            .select(F.col("dst").alias("src"), F.col("_low").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger node to the smaller one."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_low"))
+    moved = (edges.join(least, "src").filter(F.col("dst") != F.col("_low"))
+             .select(F.col("dst").alias("src"), F.col("_low").alias("dst")))
+    return moved.unionByName(least.withColumnRenamed("_low", "dst")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    low = F.xxhash64("src", "dst").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(low)).first())
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (and of ``nodes``, a one-column
     frame named ``node``), the component being its smallest node id."""
-    both = (edges.select(F.col("src").alias("node"), F.col("dst").alias("nbr"))
-            .unionByName(edges.select(F.col("dst").alias("node"), F.col("src").alias("nbr")))
-            .distinct())
-    both = checkpointed(both)
-    ids = both.select("node")
+    spark = edges.sparkSession
+    scratch = Scratch(spark, "components")
+    given = scratch.store(edges.select("src", "dst"), "given")
+    current = scratch.store(
+        given.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(), "stars-0")
+    before, turn = _fingerprint(current), 0
+    while True:
+        turn += 1
+        current = scratch.store(_small_star(_large_star(current)), f"stars-{turn}")
+        scratch.remove(f"stars-{turn - 1}")
+        after = _fingerprint(current)
+        if after == before:
+            break
+        before = after
+    ids = given.select(F.explode(F.array("src", "dst")).alias("node"))
     if nodes is not None:
         ids = ids.unionByName(nodes.select("node"))
-    labels = checkpointed(ids.distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "nbr"), "nbr")
-                   .groupBy("node").agg(F.min("label").alias("offer")))
-        lowered = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (lowered.alias("a")
-                  .join(lowered.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        fresh = checkpointed(jumped)
-        changed = (fresh.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = fresh
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    return (ids.distinct().join(current.withColumnRenamed("src", "node"), "node", "left")
+            .select("node", F.coalesce("dst", "node").alias("component")))
 
 
 def _with_sizes(df: DataFrame, component: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Session helpers: building a session and finding shared scratch space.
 
-Jobs that cut lineage or stage intermediate tables write under the folder named by
-``spark.checkpoint.dir``. On a cluster that setting must name shared storage, so it is
-read from the session and never replaced; a fallback folder is used only when the
-session names none (local runs and tests).
+Jobs that cut lineage or stage intermediate tables write under the session's checkpoint
+folder. On a cluster that folder must be on storage that every machine reads, so a missing
+setting is an error there; only single-machine sessions get a temporary folder.
 """
 
 from __future__ import annotations
@@ -12,10 +11,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-_FALLBACK_BASES: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "cohortkit",
@@ -40,32 +38,62 @@ def build_session(master: str | None = None, app_name: str = "cohortkit",
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if checkpoint_dir:
-        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the base folder for checkpoints and staging.
 
-    The session's ``spark.checkpoint.dir`` wins. Only when it is unset is ``fallback``
-    (or a new local folder, suitable for single-machine runs) registered with
-    ``setCheckpointDir``.
+    ``spark.checkpoint.dir`` wins, then a folder set with ``setCheckpointDir``, then
+    ``fallback``. Without any, a single-machine session gets a new temporary folder and
+    a cluster session raises ``ValueError``.
     """
     sc = spark.sparkContext
-    base = spark.conf.get(CHECKPOINT_CONF, None)
+    base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir() or fallback
     if not base:
-        base = _FALLBACK_BASES.get(sc.applicationId)
-    if not base:
-        base = fallback or tempfile.mkdtemp(prefix="cohortkit-ckpt-")
-        _FALLBACK_BASES[sc.applicationId] = base
+        if not _single_machine(sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="cohortkit-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base
 
 
+def _single_machine(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint folder for one run's staging."""
     return os.path.join(ensure_checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+class Scratch:
+    """Intermediate tables of one run, stored as Parquet in the shared scratch space.
+
+    Unlike a checkpointed frame, a stored table has its true size, so later joins are
+    planned well, and readers load only the columns they use. Tables that later results
+    no longer read can be removed; the class removes only what it stored itself.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.base = scratch_path(spark, label)
+        self._stored: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(self.base, name)
+        df.write.option("compression", "zstd").parquet(path)
+        self._stored.add(name)
+        return self.spark.read.parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Remove the named tables, or all tables when none is named."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for name in names or tuple(self._stored):
+            if name in self._stored:
+                path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.base, name))
+                path.getFileSystem(conf).delete(path, True)
+                self._stored.discard(name)
