@@ -11,9 +11,11 @@ No such pair is missed, and none is compared without a reason:
    therefore only announces its first ``d + 1`` non-empty segments in a common order: one of
    them must be equal in both sets (pigeonhole principle). Segments with the most uncommon
    shingles come first, so boilerplate brings few documents together.
-3. Sets that meet in a segment are compared exactly: first with two sets per segment only,
-   then with those that are not yet in one group. A group of many near copies thus costs a
-   few comparisons per copy, not all pairs.
+3. Sets that meet in a segment are first compared with one of them only; then the pairs that
+   are not yet in one group are compared. A group of many near copies thus mostly costs one
+   comparison per copy. Pairs first meet as short sketches of the whole sets, whose differing
+   bits bound the difference from below; common shingles are counted only where these allow
+   a link.
 
 Equal sets are one node throughout.
 """
@@ -36,6 +38,8 @@ MIN_PERCENT = 80
 #: Most frequent shingles that are known as common; the rest of the corpus doesn't add to it.
 COMMON_SHINGLES = 1 << 16
 
+SKETCH_WORDS = 16
+
 _SEGMENT_SALT, _NODE_SALT = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 
 
@@ -123,42 +127,51 @@ def _announce(common):
     return run
 
 
-_SET = pa.struct([("node", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the number of shingles that fall on each of 64 * SKETCH_WORDS bits."""
+    places = (mix(shingles) >> np.uint64(7)) % np.uint64(64 * SKETCH_WORDS)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+_SET = pa.struct([("sketch", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))])
 
 
-@F.arrow_udf(T.StructType([T.StructField("node", T.LongType()),
+@F.arrow_udf(T.StructType([T.StructField("sketch", T.ArrayType(T.LongType())),
                            T.StructField("shingles", T.ArrayType(T.LongType()))]))
-def _sets(texts: pa.Array) -> pa.Array:
-    return pa.array([{"node": node_of(s) if len(s) else None, "shingles": s.astype(np.int64)}
-                     for s in shingle_sets(t.as_py() for t in texts)], _SET)
+def _sets(texts: pa.Array, nodes: pa.Array) -> pa.Array:
+    """The sets of texts; null where a text's set isn't the wanted node."""
+    return pa.array([{"sketch": sketch_of(s), "shingles": s.astype(np.int64)}
+                     if len(s) and node_of(s) == node else None for s, node in
+                     zip(shingle_sets(t.as_py() for t in texts), nodes.to_pylist())], _SET)
 
 
 def _sizes_fit(a: Column, b: Column) -> Column:
     return (100 * a >= MIN_PERCENT * b) & (100 * b >= MIN_PERCENT * a)
 
 
-class _Comparison:
-    """Exact comparison of pairs of nodes."""
+def _may_link(a: str, b: str) -> Column:
+    """Whether sizes and sketches of two sets, in columns with these prefixes, allow a link."""
+    sizes = [F.col(f"{p}n") for p in (a, b)]
+    bits = sum(F.bit_count(F.col(f"{a}sketch")[i].bitwiseXOR(F.col(f"{b}sketch")[i]))
+               for i in range(SKETCH_WORDS))
+    return (_sizes_fit(*sizes)
+            & ((100 + MIN_PERCENT) * bits <= (100 - MIN_PERCENT) * (sizes[0] + sizes[1])))
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with the size and ``column`` of both sets."""
+    for end in ("src", "dst"):
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("n").alias(f"{end}_n"),
+                                       F.col(column).alias(f"{end}_{column}")), end)
+    return pairs
 
-    def __init__(self, texts: DataFrame, nodes: DataFrame, scratch: Scratch):
-        self.texts, self.nodes, self.scratch = texts, nodes, scratch
 
-    def links(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The ``(src, dst)`` of ``pairs`` that are linked."""
-        wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        chosen = self.nodes.join(wanted, "node").select("id", F.col("node").alias("wanted"))
-        sets = self.scratch.store(
-            self.texts.join(chosen, "id").select("wanted", _sets("text").alias("s"))
-            .filter("s.node = wanted").select("s.*").dropDuplicates(["node"]), f"{name}-sets")
-        a, b = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set"))
-                for end in ("src", "dst"))
-        both = F.size(F.array_intersect("src_set", "dst_set"))
-        either = F.size("src_set") + F.size("dst_set") - both
-        found = self.scratch.store(
-            pairs.join(a, "src").join(b, "dst").filter(100 * both >= MIN_PERCENT * either)
-            .select("src", "dst"), f"{name}-links")
-        self.scratch.remove(f"{name}-sets")
-        return found
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``(src, dst)`` of ``pairs`` that are linked."""
+    both = F.size(F.array_intersect("src_shingles", "dst_shingles"))
+    return _with_sets(pairs, sets, "shingles").filter(
+        100 * both >= MIN_PERCENT * (F.col("src_n") + F.col("dst_n") - both)).select("src", "dst")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
@@ -186,28 +199,30 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
     same = "PARTITION BY segment"
     met = scratch.store(
         texts.select("text").mapInArrow(_announce(common), "segment bigint, node bigint, n bigint")
-        .selectExpr("*", f"min(struct(node, n)) OVER ({same}) AS low",
-                    f"max(struct(node, n)) OVER ({same}) AS high")
-        .filter("low.node < high.node"), "met")
-    compare = _Comparison(texts, nodes, scratch)
-    hubs = met.select("node", "n", F.explode(F.array("low", "high")).alias("hub")) \
-        .filter((F.col("hub.node") != F.col("node")) & _sizes_fit(F.col("n"), F.col("hub.n")))
-    tried = scratch.store(hubs.select(F.least("node", "hub.node").alias("src"),
-                                      F.greatest("node", "hub.node").alias("dst")).distinct(), "hubs")
-    links = compare.links(tried, "hub")
-    groups = scratch.store(connected_components(links), "hub-groups")
-
-    placed = met.select("segment", "node", "n").distinct().join(groups, "node", "left") \
-        .withColumn("group", F.coalesce("component", "node"))
-    mixed = placed.groupBy("segment").agg(F.min("group").alias("a"), F.max("group").alias("b")) \
-        .filter("a < b").select("segment")
-    placed = scratch.store(placed.join(mixed, "segment").select("segment", "node", "n", "group"), "apart")
-    a, b = placed.alias("a"), placed.alias("b")
-    apart = a.join(b, (F.col("a.segment") == F.col("b.segment")) & (F.col("a.node") < F.col("b.node"))
-                   & (F.col("a.group") != F.col("b.group")) & _sizes_fit(F.col("a.n"), F.col("b.n")))
-    rest = scratch.store(apart.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
-                         .distinct().join(tried, ["src", "dst"], "left_anti"), "rest")
-    links = links.unionByName(compare.links(rest, "rest"))
+        .selectExpr("*", f"min(node) OVER ({same}) AS low", f"max(node) OVER ({same}) AS high")
+        .filter("low < high").select("segment", "node", "n").distinct(), "met")
+    wanted = nodes.join(met.select("node", "n").distinct(), "node")
+    sets = scratch.store(
+        texts.join(wanted, "id").select("node", "n", _sets("text", "node").alias("s"))
+        .filter("s IS NOT NULL").select("node", "n", "s.*").dropDuplicates(["node"]), "sets")
+
+    hubs = met.groupBy("segment").agg(F.min_by("node", F.xxhash64("node")).alias("hub"))
+    pairs = met.join(hubs, "segment").filter("node != hub").select(
+        F.least("node", "hub").alias("src"), F.greatest("node", "hub").alias("dst")).distinct()
+    pairs = _with_sets(pairs, sets, "sketch").filter(_may_link("src_", "dst_")).select("src", "dst")
+    links = scratch.store(_linked(pairs, sets), "hub-links")
+
+    groups = connected_components(links)
+    placed = met.join(groups, "node", "left").select(
+        "segment", "node", F.coalesce("component", "node").alias("group"))
+    mixed = placed.groupBy("segment").agg(F.min("group").alias("a"), F.max("group").alias("b"))
+    apart = placed.join(mixed.filter("a < b").select("segment"), "segment") \
+        .join(sets.select("node", "n", "sketch"), "node")
+    a, b = apart.alias("a"), apart.alias("b")
+    pairs = a.join(b, (F.col("a.segment") == F.col("b.segment")) & (F.col("a.node") < F.col("b.node"))
+                   & (F.col("a.group") != F.col("b.group")) & _may_link("a.", "b."))
+    pairs = pairs.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
+    links = links.unionByName(scratch.store(_linked(pairs, sets), "more-links"))
 
     linked = connected_components(links).join(nodes, "node")
     smallest = linked.groupBy("component").agg(F.min("id").alias("smallest"))
