@@ -82,10 +82,17 @@ def announced(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that fewer sets are in memory at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Node and size of each row's set, and shingles that are frequent in the batch."""
     names = ["id", "node", "n", "shingle"]
-    for batch in batches:
+    for batch in _small(batches):
         ids = batch.column("id")
         nodes, sizes, sets = [], [], {}
         for shingles in shingle_sets(t.as_py() for t in batch.column("text")):
@@ -108,7 +115,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _announce(common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.sort(np.array(common.value, np.int64).astype(np.uint64))
-        for batch in batches:
+        for batch in _small(batches):
             seen: set[int] = set()
             prints, nodes, sizes = [], [], []
             for shingles in shingle_sets(t.as_py() for t in batch.column("text")):
