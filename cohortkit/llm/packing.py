@@ -6,10 +6,9 @@ by a hash into groups of bounded size, and each group is packed on its own, so p
 spreads over the cluster and wastes at most about one sequence per group.
 
 Within a group, pieces first go, longest first, to the fullest sequence that still takes
-them. A local
-search then empties sequences: it takes the emptiest one and moves a piece of it, or
-exchanges one or two of its pieces for a shorter one, into a fuller sequence, always with
-the largest gain. Every step raises the sum of squared fills, so the search ends.
+them. A local search then empties sequences: it takes the emptiest one and moves a piece of
+it, or exchanges one or two of its pieces for a shorter one, into a fuller sequence, always
+with the largest gain. Every step raises the sum of squared fills, so the search ends.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
 _SPACE = np.zeros(256, bool)
@@ -22,7 +22,7 @@ _BYTE_VALUE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)[
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _PLACE = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                    0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], dtype=np.uint64)
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_powers = np.ones((2, 1), np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -32,18 +32,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(n, 2).bit_length()
-    if size not in _powers:
-        tables = []
-        for base in (_BASE, pow(_BASE, -1, 2**64)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        if size > 4 * BLOCK_BYTES:  # one very long text: not worth keeping
-            return tables[0], tables[1]
-        _powers[size] = (tables[0], tables[1])
-    return _powers[size]
+def _power_tables(n: int) -> np.ndarray:
+    """At least ``n`` powers of the base and of its inverse. Tables for ordinary blocks are kept."""
+    global _powers
+    if n <= _powers.shape[1]:
+        return _powers
+    steps = np.empty((2, max(n, 2 * BLOCK_BYTES)), np.uint64)
+    steps[0], steps[1] = _BASE, pow(_BASE, -1, 2**64)
+    steps[:, 0] = 1
+    tables = np.multiply.accumulate(steps, axis=1)
+    if n <= 2 * BLOCK_BYTES:
+        _powers = tables
+    return tables
 
 
 def blocks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
