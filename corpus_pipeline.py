@@ -13,6 +13,9 @@ from cohortkit.llm import decontaminate, near_duplicates, packing, quality, repe
 from cohortkit.llm.queries import read, vocabulary_path
 from cohortkit.session import Scratch
 
+#: Documents packed together; their token ids are in one task's memory at once.
+GROUP_ROWS_WITH_IDS = 4_000
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are very short, repetitive or mostly boilerplate."""
@@ -36,7 +39,8 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the texts and place them in training sequences."""
-    return packing.pack_documents(docs, vocabulary_path(), with_ids=True)
+    return packing.pack_documents(docs, vocabulary_path(), with_ids=True,
+                                  group_rows=GROUP_ROWS_WITH_IDS)
 
 
 STAGES = [
