@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import (decontaminate, language, licences, near_duplicates, packing,
                            personal_data, quality, repeated_lines, sharding, toxicity)
+from cohortkit.llm.batches import limit_batches
 from cohortkit.llm.samples import id_remainder
 from cohortkit.sources.tables import table_path
 
@@ -23,6 +24,8 @@ SHARDS = 40
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table under ``root``; Python functions of the session get its texts in small batches."""
+    limit_batches(spark)
     return spark.read.parquet(table_path(root, table))
 
 
