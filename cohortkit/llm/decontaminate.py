@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _WORD_BYTES = {*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)}
 _NORMAL = bytes(b if b in _WORD_BYTES else 32 for b in range(256)).lower()
 _FOUND = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.int32())),
-                    ("items", pa.list_(pa.string()))])
+                    ("places", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
 
 
 def words(text: str | None) -> list[bytes]:
@@ -118,6 +118,12 @@ def add_span(spans: list[list[int]], first: int, last: int) -> None:
     spans.append([first, last])
 
 
+def places_of(text: str, spans: list[list[int]]) -> list[int]:
+    """Start and end, in UTF-8 bytes, of each span of words in turn."""
+    found = [m.span() for m in _WORD.finditer(text.encode())] if spans else []
+    return [x for first, last in spans for x in (found[first][0], found[last][1])]
+
+
 def _blocks(items: DataFrame, id_column: str, text_column: str,
             block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
     block, size = [], 0
@@ -133,41 +139,40 @@ def _blocks(items: DataFrame, id_column: str, text_column: str,
 
 
 def _matcher(shared, window: int):
-    @F.arrow_udf("struct<n_words: bigint, spans: array<int>, items: array<string>>")
+    @F.arrow_udf("struct<n_words: bigint, spans: array<int>, places: array<int>, "
+                 "items: array<string>>")
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = Automaton(shared.value, window)
         for batch in batches:
             found = []
-            for text in batch:
-                own = words(text.as_py())
+            for text in batch.to_pylist():
+                own = words(text)
                 spans, items = automaton.match(own)
                 found.append({"n_words": len(own), "spans": [x for s in spans for x in s],
+                              "places": places_of(text, spans),
                               "items": sorted(items)})
             yield pa.array(found, _FOUND)
     return match
 
 
-def _merged(blocks: list[str]):
+def _merge(*columns: pa.Array) -> pa.Array:
     """Spans found with several blocks of items, merged."""
-    @F.arrow_udf("array<int>")
-    def merge(*columns: pa.Array) -> pa.Array:
-        out = []
-        for lists in zip(*(c.to_pylist() for c in columns)):
-            spans: list[list[int]] = []
-            pairs = [(s[i + 1], s[i]) for s in lists for i in range(0, len(s), 2)]
-            for last, first in sorted(pairs):
-                add_span(spans, first, last)
-            out.append([x for s in spans for x in s])
-        return pa.array(out, pa.list_(pa.int32()))
-    return merge(*[F.col(f"{b}.spans") for b in blocks])
+    out = []
+    for lists in zip(*(c.to_pylist() for c in columns)):
+        spans: list[list[int]] = []
+        for last, first in sorted((s[i + 1], s[i]) for s in lists for i in range(0, len(s), 2)):
+            add_span(spans, first, last)
+        out.append([x for s in spans for x in s])
+    return pa.array(out, pa.list_(pa.int32()))
 
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                text_column: str = "text", item_id: str = "item_id", item_text: str = "text",
                block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` as the struct column ``doc`` with ``n_words``, ``spans`` (first and last word
-    of each hit passage in turn, counted from 0), ``n_hit`` (words in them) and ``items``
-    (sorted distinct ids of the items found).
+    of each hit passage in turn, counted from 0), ``n_hit`` (words in them), ``places`` (start
+    and end in UTF-8 bytes of passages that cover them) and ``items`` (sorted distinct ids of
+    the items found).
 
     Null or empty texts have no words, and such items match nothing; repeated rows give
     repeated results. An item without an id is reported under the empty string.
@@ -179,29 +184,27 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW,
         names.append(f"block_{len(names)}")
         match = _matcher(spark.sparkContext.broadcast(block), window)
         out = out.withColumn(names[-1], match(F.col("doc").getField(text_column)))
-    spans = F.col("block_0.spans") if len(names) == 1 else _merged(names)
+    spans, places = F.col("block_0.spans"), F.col("block_0.places")
+    if len(names) > 1:
+        merge = F.arrow_udf(_merge, T.ArrayType(T.IntegerType()))
+        spans = merge(*[F.col(f"{b}.spans") for b in names])
+        places = merge(*[F.col(f"{b}.places") for b in names])
     ids = F.array_sort(F.array_distinct(F.flatten(F.array(*[f"{b}.items" for b in names]))))
-    out = out.select("doc", "block_0.n_words", spans.alias("spans"), ids.alias("items"))
+    out = out.select("doc", "block_0.n_words", spans.alias("spans"), places.alias("places"), ids.alias("items"))
     # Odd places hold the last words: sum(last - first + 1).
     n_hit = F.aggregate(F.transform("spans", lambda x, i: F.when(i % 2 == 1, x + 1).otherwise(-x)),
                         F.lit(0), lambda a, x: a + x)
     return out.withColumn("n_hit", n_hit.cast("long"))
 
 
-@F.arrow_udf(T.StringType())
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
-        if cuts:
-            raw = text.encode()
-            places = [m.span() for m in _WORD.finditer(raw)]
-            kept, at = [], 0
-            for first, last in zip(cuts[::2], cuts[1::2]):
-                kept.append(raw[at:places[first][0]])
-                at = places[last][1]
-            text = b"".join([*kept, raw[at:]]).decode()
-        out.append(text)
-    return pa.array(out, pa.string())
+def _without(text: Column, places: Column) -> Column:
+    """``text`` without the byte ranges whose starts and ends ``places`` lists in turn."""
+    raw = text.cast("binary")
+    edges = F.concat(F.array(F.lit(0)), places, F.array(F.octet_length(text)))
+    kept = F.transform(F.sequence(F.lit(0), F.size(edges) - 2, F.lit(2)),
+                       lambda i: F.substring(raw, F.get(edges, i) + 1,
+                                             F.get(edges, i + 1) - F.get(edges, i)))
+    return F.aggregate(kept, F.lit(b""), lambda all_, part: F.concat(all_, part)).cast("string")
 
 
 def remove_items(docs: DataFrame, items: DataFrame, max_share: float = 0.5,
@@ -210,7 +213,7 @@ def remove_items(docs: DataFrame, items: DataFrame, max_share: float = 0.5,
     ``max_share`` of their words in such passages are dropped whole."""
     found = find_items(docs, items, text_column=text_column, **options)
     kept = found.filter(F.col("n_hit") <= max_share * F.col("n_words"))
-    text = F.when(F.col("n_hit") > 0, _without_spans(F.col("doc").getField(text_column), "spans")) \
-        .otherwise(F.col("doc").getField(text_column))
+    text = F.col("doc").getField(text_column)
+    text = F.when(F.col("n_hit") > 0, _without(text, F.col("places"))).otherwise(text)
     return kept.select(*[text.alias(c) if c == text_column else F.col("doc").getField(c).alias(c)
                          for c in docs.columns])

@@ -33,11 +33,8 @@ def _byte_of_char() -> dict[str, int]:
 class Encoder:
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._exact = Tokenizer.from_file(path)
-        self._exact.encode_special_tokens = True
+        self._path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = {t["content"] for t in spec.get("added_tokens", [])}
@@ -47,6 +44,16 @@ class Encoder:
         self._fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
                                        special_tokens={})
 
+    @functools.cached_property
+    def _exact(self):
+        """The slower encoder, loaded only where a text needs it."""
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        exact = Tokenizer.from_file(self._path)
+        exact.encode_special_tokens = True
+        return exact
+
     def ids(self, text: str) -> np.ndarray:
         if _PLAIN.fullmatch(text) and not _LONG_BLANK.search(text):
             return np.array(self._fast.encode_ordinary(text), np.uint32)
