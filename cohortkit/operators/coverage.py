@@ -23,10 +23,10 @@ def exact_count(person: Column) -> Column:
     return F.count_distinct(person)
 
 
-def approximate_count(person: Column, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate; a relative standard deviation of 1% keeps the error
-    well inside 5% for the group sizes of a coverage report."""
-    return F.approx_count_distinct(person, rsd).cast("double")
+def approximate_count(person: Column) -> Column:
+    """HyperLogLog sketch estimate: practically exact for small groups, within about 1% for
+    large ones."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(person, F.lit(14))).cast("double")
 
 
 def resident_flag(links: DataFrame, spells: DataFrame, people: DataFrame,
@@ -101,7 +101,7 @@ def population_funnel(capture: DataFrame, count: Counter = exact_count) -> DataF
             .otherwise(F.lit("Not in population")))
     return (capture.groupBy("res_pop_2021", F.lit("population definition").alias("col1"),
                             val.alias("val1"))
-                   .agg(count(F.col("person_id")).alias("n")))
+                   .agg(F.count("*").alias("n")))
 
 
 def capture_crosstab(capture: DataFrame, count: Counter = exact_count) -> DataFrame:
@@ -110,7 +110,7 @@ def capture_crosstab(capture: DataFrame, count: Counter = exact_count) -> DataFr
     return (capture.groupBy("res_pop_2021",
                             F.lit("identified and status_1_year_2021").alias("col1"),
                             val.alias("val1"))
-                   .agg(count(F.col("person_id")).alias("n")))
+                   .agg(F.count("*").alias("n")))
 
 
 def age_label(birth_year: Column, year: int, cap: int = P.AGE_CAP) -> Column:
@@ -121,13 +121,12 @@ def age_label(birth_year: Column, year: int, cap: int = P.AGE_CAP) -> Column:
 
 def demographic_profile(capture: DataFrame, overlap: DataFrame, people: DataFrame,
                         year: int = P.REPORT_YEAR,
-                        ethnicities: Sequence[str] = P.ETHNICITY_LABELS,
-                        count: Counter = exact_count) -> DataFrame:
+                        ethnicities: Sequence[str] = P.ETHNICITY_LABELS) -> DataFrame:
     """Distinct resident persons by source label, age, sex and each ethnicity flag.
 
     Residents are reduced to distinct persons first and the person-level inputs are
-    unique per person, so each person lands once per dimension; all ten dimensions
-    come from one ``inline`` and one aggregation.
+    unique per person, so each person lands once per dimension: all ten dimensions
+    come from one ``inline``, and a plain count of rows is the count of persons.
     """
     residents = capture.filter(F.col("res_pop_2021") == 1).select("person_id").distinct()
     wide = (residents.join(overlap.select("person_id", "sources"), "person_id", "left")
@@ -138,10 +137,10 @@ def demographic_profile(capture: DataFrame, overlap: DataFrame, people: DataFram
             ("Sex", F.col("sex_code"))]
     dims += [(name, F.col(f"eth_grp{i}").cast("string"))
              for i, name in enumerate(ethnicities, start=1)]
-    long = wide.select("person_id", F.inline(F.array(*[
+    long = wide.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("col1"), value.alias("val1")) for name, value in dims])))
     return (long.groupBy(F.lit(1).alias("res_pop_2021"), "col1", "val1")
-                .agg(count(F.col("person_id")).alias("n")))
+                .agg(F.count("*").alias("n")))
 
 
 def branch_capture(accepted: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -164,7 +163,7 @@ def coverage_report(capture: DataFrame, overlap: DataFrame, people: DataFrame,
     """The long report: population funnel and capture cross-tab over all linked persons,
     demographic profile over residents; identical rows appear once."""
     parts = [population_funnel(capture, count), capture_crosstab(capture, count),
-             demographic_profile(capture, overlap, people, year, count=count)]
+             demographic_profile(capture, overlap, people, year)]
     out = parts[0].select(*REPORT_COLUMNS)
     for part in parts[1:]:
         out = out.unionByName(part.select(*REPORT_COLUMNS))

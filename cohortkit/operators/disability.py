@@ -130,10 +130,12 @@ def support_need_measures(needs: DataFrame, assessments: DataFrame,
 
     ``needs`` has ``keys`` and an integer ``code``; ``assessments`` has ``keys`` and
     ``completed_text``, whose first seven characters hold the completion date in
-    ``date_pattern``. Unparseable dates give NULL instead of failing the job.
+    ``date_pattern``. Two-digit years from 70 on are in the last century. Unparseable dates
+    give NULL instead of failing the job.
     """
-    dated = assessments.select(*keys, F.try_to_date(F.substring("completed_text", 1, 7),
-                                                    date_pattern).alias("event_date"))
+    parsed = F.try_to_date(F.substring("completed_text", 1, 7), date_pattern)
+    parsed = F.when(F.year(parsed) >= 2070, F.add_months(parsed, -1200)).otherwise(parsed)
+    dated = assessments.select(*keys, parsed.alias("event_date")).distinct()
     joined = needs.join(dated, list(keys), "inner")
     code_col = F.col("code")
     measures = {c: F.when(code_col.isin(list(codes.get(c, ()))), F.lit(2))

@@ -22,9 +22,6 @@ EVIDENCE_COLUMNS = ("person_id", "source", "occ_code", "ind_code", "start_date",
 ROLE_COLUMNS = ("registration_id", "reg_kind", "role", "person_id", "occupation_text",
                 "start_date", "end_date")
 
-# Lookups of fixed, small size are broadcast only below this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _tag(column: str, tags: Mapping[str, str]) -> Column:
     expr = None
@@ -150,14 +147,6 @@ def registration_roles(regs: DataFrame) -> DataFrame:
                 .select(*ROLE_COLUMNS))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is one small action; above the limit the join falls back to a shuffle.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def service_lookup(lookup: DataFrame) -> DataFrame:
     """Service-related lookup rows keyed for matching free text."""
     return (lookup.filter(F.col("service_related") == 1)
@@ -169,7 +158,7 @@ def text_evidence(roles: DataFrame, lookup: DataFrame,
     """Registration roles whose occupation text matches a service-related lookup entry,
     ignoring letter case and trailing blanks, as evidence rows."""
     keyed = service_lookup(lookup)
-    matched = roles.join(sized_broadcast(keyed), text_key("occupation_text") == keyed["text_key"])
+    matched = roles.join(keyed, text_key("occupation_text") == keyed["text_key"])
     return matched.select(
         "person_id", _tag("reg_kind", tags).alias("source"),
         F.col("occupation_text").alias("occ_code"), F.lit(None).cast("string").alias("ind_code"),
@@ -190,7 +179,7 @@ def text_code_profile(roles: DataFrame, lookup: DataFrame, term: str = "ARMY") -
     keyed = service_lookup(lookup).select("text_key").distinct().withColumn("hit", F.lit(1))
     found = roles.filter(F.upper(F.col("occupation_text")).contains(term.upper()))
     counts = found.groupBy("occupation_text").agg(F.count_distinct("person_id").alias("n_people"))
-    joined = counts.join(sized_broadcast(keyed), text_key("occupation_text") == keyed["text_key"],
+    joined = counts.join(keyed, text_key("occupation_text") == keyed["text_key"],
                          "left")
     return joined.select("occupation_text", "n_people",
                          F.coalesce(F.col("hit"), F.lit(0)).alias("in_lookup"))
@@ -202,7 +191,7 @@ def uncoded_texts(roles: DataFrame, lookup: DataFrame) -> DataFrame:
     coded = lookup.select(text_key("occ_text_raw").alias("form")).distinct()
     forms = (roles.select(text_key("occupation_text").alias("form"), "person_id")
                   .filter(F.trim(F.col("form")) != ""))
-    new = forms.join(sized_broadcast(coded), "form", "left_anti")
+    new = forms.join(coded, "form", "left_anti")
     return (new.groupBy("form")
                .agg(F.count_distinct("person_id").alias("n_people"), F.count("*").alias("n_roles"))
                .withColumnRenamed("form", "occupation_text"))
@@ -218,7 +207,7 @@ def text_versus_code(evidence: DataFrame) -> DataFrame:
     return people.groupBy("by_code", "by_text").agg(F.count("*").alias("n_people"))
 
 
-# ---- record types without a table here: claims, journeys, visas, hospital events ----
+# ---- claims, journeys, visas and hospital events ----
 
 def claim_text_evidence(claims: DataFrame, text: str = "ARMED FORCES",
                         emitted_code: str = "51551") -> DataFrame:
@@ -292,7 +281,7 @@ def hospital_evidence(events: DataFrame, lookup: DataFrame,
     Expects ``person_id, start_date, end_date, occupation_code, occupation_text``.
     """
     keyed = service_lookup(lookup)
-    joined = events.join(sized_broadcast(keyed),
+    joined = events.join(keyed,
                          text_key("occupation_text") == keyed["text_key"], "left")
     by_code = F.coalesce(in_codes("occupation_code", codes), F.lit(False))
     kept = joined.filter(by_code | keyed["text_key"].isNotNull())

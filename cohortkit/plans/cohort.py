@@ -97,6 +97,34 @@ def benefit_spans(spark: SparkSession, root: str) -> DataFrame:
     return M.benefit_spans(benefit_ledger(spark, root))
 
 
+def _stated_occupations(spark: SparkSession, root: str, source: str) -> DataFrame:
+    return inputs(spark, root).occupation_records.filter(F.col("source") == source)
+
+
+def claim_text_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Injury claims whose occupation text names the armed forces."""
+    claims = _stated_occupations(spark, root, "injury_claim")
+    return E.claim_text_evidence(claims.withColumnRenamed("start_date", "lodgement_date"))
+
+
+def journey_length_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Border journeys with a defence occupation code."""
+    journeys = _stated_occupations(spark, root, "journey")
+    return E.journey_length_evidence(journeys.withColumnRenamed("start_date", "journey_date"))
+
+
+def visa_scheme_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Visa applications with a defence occupation, dated by their decision."""
+    return E.visa_scheme_evidence(_stated_occupations(spark, root, "visa"),
+                                  inputs(spark, root).visa_decisions)
+
+
+def hospital_code_or_text_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital stays whose occupation code or text marks defence work."""
+    return E.hospital_evidence(_stated_occupations(spark, root, "hospital"),
+                               inputs(spark, root).occupation_lookup)
+
+
 def population_union(spark: SparkSession, root: str) -> DataFrame:
     t = inputs(spark, root)
     p = cohort_parts(t)

@@ -53,6 +53,12 @@ def observation_spells(spark: SparkSession, root: str) -> DataFrame:
     return D.observation_spells(measures_to_long(spark, root))
 
 
+def support_needs_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Needs of disability service clients as functional measures, dated by assessment."""
+    t = inputs(spark, root)
+    return D.support_need_measures(t.support_needs, t.needs_assessments)
+
+
 def condensed_spells(spark: SparkSession, root: str) -> DataFrame:
     return D.condensed_spells(measures_to_long(spark, root))
 
@@ -87,7 +93,7 @@ def build_disability_spells(spark: SparkSession, root: str, out_dir: str,
     obs_path = os.path.join(out_dir, "observations")
     write_clustered(scored, obs_path, "person_id", n_buckets,
                     table_name=f"{view_prefix}observations")
-    stored = spark.read.parquet(obs_path)
+    stored = spark.table(f"{view_prefix}observations")
     spells = D.observation_spells(D.measures_to_long(stored))
     spells_path = os.path.join(out_dir, "spells")
     write_split(spells, spells_path, "func_disability_type")

@@ -41,13 +41,13 @@ def write_clustered(df: DataFrame, path: str, key: str, buckets: int,
                     table_name: str | None = None) -> None:
     """Store ``df`` bucketed and sorted by ``key`` at ``path``.
 
-    Later joins and aggregations on ``key`` against the registered table skip their
-    shuffle. The table is registered in the session catalog as ``table_name``.
+    Rows are dealt by ``key`` first, so each bucket is one file. Later joins and
+    aggregations on ``key`` against the registered table skip their shuffle. The table is registered in the session catalog as ``table_name``.
     """
     name = table_name or "clustered_" + re.sub(r"\W", "_", path.rstrip("/").split("/")[-1])
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    (df.write.mode("overwrite").format("parquet").option("compression", "zstd")
+    (df.repartition(buckets, key).write.mode("overwrite").format("parquet").option("compression", "zstd")
        .option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(name))
 
 

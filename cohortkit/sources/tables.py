@@ -59,6 +59,13 @@ DECLARED: dict[str, T.StructType] = {
         "health_id bigint, welfare_id bigint, welfare_nbr bigint, branch string, intake_year int"),
     "concordance": _schema("person_id bigint, health_id bigint, welfare_id bigint"),
     "welfare_numbers": _schema("person_id bigint, welfare_id bigint, welfare_nbr bigint"),
+    "occupation_records": _schema(
+        "person_id bigint, source string, start_date date, end_date date, occupation_code string, "
+        "occupation_text string, application_id bigint, scheme int"),
+    "visa_decisions": _schema("person_id bigint, application_id bigint, decision_date date"),
+    "support_needs": _schema("person_id bigint, assessment_id bigint, client_id bigint, code int"),
+    "needs_assessments": _schema(
+        "person_id bigint, assessment_id bigint, client_id bigint, completed_text string"),
 }
 
 

@@ -5,11 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root(size: str = "sf0.01") -> str:
-    """Folder of the test tables at one size; the parent folder comes from TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], size)
-
-
 @pytest.fixture(scope="session")
 def spark():
     base = tempfile.mkdtemp(prefix="cohortkit-test-")

@@ -8,15 +8,18 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+
+from oracle import data_root
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from cohortkit.functions import schema_of
 from cohortkit.operators import evidence as E
+from cohortkit.operators import coverage as coverage_operators
 from cohortkit.operators import graph as G
 from cohortkit.operators import lookups as L
 from cohortkit.plans import attainment, cohort, coverage, disability, linkage
 from cohortkit.sources import DECLARED, SchemaMismatch, read_lookup, read_table
+from cohortkit.sources.sinks import write_clustered
 from cohortkit.streaming import payroll as S
 
 
@@ -234,6 +237,31 @@ def test_stream_matches_batch_and_resumes_after_a_stop(spark, scratch):
                       (dt.date(2015, 6, 30), 1, Decimal("80.00"))}
 
 
+def test_components_of_a_long_shuffled_chain(spark):
+    ids = list(range(10_000))
+    random.Random(2).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src bigint, dst bigint")
+    found = G.connected_components(edges)
+    assert found.count() == 10_000
+    assert [r.component for r in found.select("component").distinct().collect()] == [0]
+
+
+def test_approximate_counts_of_many_small_groups(spark):
+    groups = spark.range(30 * 500).selectExpr("id % 500 AS g", "id * 7919 AS person_id")
+    groups = groups.filter("person_id % 30 <= g % 30")
+    counts = groups.groupBy("g").agg(coverage_operators.approximate_count(F.col("person_id")).alias("a"),
+                                     F.count_distinct("person_id").alias("n"))
+    assert counts.filter("abs(a - n) > 0.05 * n").count() == 0
+
+
+def test_clustered_table_has_one_file_per_bucket(spark, scratch):
+    path = os.path.join(scratch, "clustered")
+    write_clustered(spark.range(1000).repartition(20), path, "id", 4, table_name="clustered_case")
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 4
+    plan = spark.table("clustered_case").groupBy("id").count()._jdf.queryExecution().toString()
+    assert "Exchange" not in plan
+
+
 # ---- approximate report and plan shapes ----------------------------------------
 
 def test_approximate_report_is_within_five_percent(spark):

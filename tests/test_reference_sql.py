@@ -9,8 +9,7 @@ import importlib
 
 import pytest
 
-from conftest import data_root
-from oracle import assert_same_rows
+from oracle import assert_same_rows, data_root
 
 PLAN_MODULES = ("attainment", "cohort", "coverage", "disability", "linkage")
 
