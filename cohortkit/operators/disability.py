@@ -70,7 +70,9 @@ def survey_returns_disability(survey: DataFrame,
     Equal to the union of :func:`census_disability` and :func:`survey_disability`.
     """
     is_census = F.col("collection") == "CEN2018"
-    kept = survey.filter(_census_rows(survey, excluded_ages)
+    # The plain filter reaches the scan; the census rule's trimmed codes can't.
+    wanted = survey.filter(F.col("collection").isin("CEN2018", "HLFS", "GSS"))
+    kept = wanted.filter(_census_rows(survey, excluded_ages)
                          | F.col("collection").isin("HLFS", "GSS"))
     census, other = _scaled(P.CENSUS_DIFFICULTY_SCALE), _scaled(P.SURVEY_DIFFICULTY_SCALE)
     measures = {c: F.when(is_census, census[c]).otherwise(other[c]) for c in MEASURE_COLUMNS}

@@ -55,7 +55,9 @@ def coded_evidence(survey: DataFrame, occupations: Sequence[str] = P.DEFENCE_OCC
     """Census and social survey rows whose occupation (or, for censuses, industry) code
     is a defence code, flagged separately by criterion."""
     keep, cols = _coded_rule(occupations, industry)
-    return survey.filter(keep).select(*[cols[c].alias(c) for c in EVIDENCE_COLUMNS])
+    # The plain filter reaches the scan; the rule's trimmed codes can't.
+    wanted = F.col("collection").isin(*P.SURVEY_SOURCE_TAGS)
+    return survey.filter(wanted).filter(keep).select(*[cols[c].alias(c) for c in EVIDENCE_COLUMNS])
 
 
 def _era_rule(occupations: Sequence[str], industry: str, old_occupation: str,
