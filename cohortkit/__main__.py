@@ -1,6 +1,9 @@
 """Run one end-to-end job from the command line.
 
     python -m cohortkit cohort     --root /data/refresh --out /data/out/cohort
+    python -m cohortkit all-source-cohort     --root /data/refresh --out /data/out/all-cohort
+    python -m cohortkit all-source-disability --root /data/refresh --out /data/out/all-disability
+    python -m cohortkit analysis   --root /data/refresh --out /data/out/analysis
     python -m cohortkit links      --root /data/refresh --out /data/out/links
     python -m cohortkit coverage   --root /data/refresh --out /data/out/coverage
     python -m cohortkit disability --root /data/refresh --out /data/out/disability
@@ -18,7 +21,7 @@ import argparse
 import os
 
 from cohortkit.operators import attainment as A
-from cohortkit.plans import attainment, cohort, coverage, disability, linkage
+from cohortkit.plans import analysis, attainment, cohort, coverage, disability, linkage
 from cohortkit.session import build_session
 from cohortkit.sources import read_table
 
@@ -36,6 +39,9 @@ def _panel(spark, root, out):
 
 JOBS = {
     "cohort": cohort.build_cohort,
+    "all-source-cohort": cohort.build_all_source_cohort,
+    "all-source-disability": disability.build_all_source_disability,
+    "analysis": analysis.build_analysis_dataset,
     "links": linkage.build_roster_links,
     "coverage": _coverage,
     "disability": disability.build_disability_spells,

@@ -86,19 +86,6 @@ def quarter_end(quarter_start: Column) -> Column:
     return F.date_sub(F.add_months(quarter_start, 3), 1)
 
 
-def date_lit(value: dt.date | str) -> Column:
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)
-
-
-def any_of(conds: Iterable[Column]) -> Column:
-    out = None
-    for cond in conds:
-        out = cond if out is None else (out | cond)
-    return out
-
-
 _SIMPLE_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "smallint": T.ShortType(),
                  "string": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(),
                  "double": T.DoubleType(), "boolean": T.BooleanType()}

@@ -9,5 +9,5 @@
 * ``graph``      - connected components over shared ids
 * ``coverage``   - residence, capture, source labels and the coverage report
 * ``lookups``    - intake checks of hand-coded lookups
-* ``relational`` - small shared relational steps
+* ``analysis``   - the person-year dataset and comparisons of groups
 """

@@ -12,7 +12,7 @@ a source gets NULL, never 0.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -32,13 +32,18 @@ EVIDENCE_FLAGS = (
     ("ind_cen13", "CEN13", "ind_defence"), ("ind_cen18", "CEN18", "ind_defence"),
     ("ind_hlfs", "HLFS", "ind_defence"),
 )
+# The same with injury claims, visas, journeys and hospital stays in their places.
+ALL_SOURCE_FLAGS = (EVIDENCE_FLAGS[:4]
+                    + (("occ_acc", "ACC", "occ_service"), ("occ_immig", "IMMIG", "occ_service"),
+                       ("occ_journey", "Cust", "occ_service"))
+                    + EVIDENCE_FLAGS[4:8] + (("occ_hospital", "HOSP", "occ_service"),)
+                    + EVIDENCE_FLAGS[8:])
 BENEFIT_COLUMNS = ("msd_pension", "first_t1", "msd_supplementary", "first_t2", "msd_lumpsum",
                    "first_t3", "msd_anypayment")
 PAYROLL_COLUMNS = ("ir_prevemployee", "ir_currentemployee", "employee2019", "employee2021")
 MATRIX_COLUMNS = (("person_id",) + tuple(c for c, _, _ in EVIDENCE_FLAGS) + BENEFIT_COLUMNS
                   + PAYROLL_COLUMNS)
 STATUS_COLUMNS = tuple(P.STATUS_CUTOFFS)
-COHORT_COLUMNS = MATRIX_COLUMNS + STATUS_COLUMNS
 
 
 TIERS = {1: ("msd_pension", "first_t1"), 2: ("msd_supplementary", "first_t2"),
@@ -47,9 +52,9 @@ FIRST_DATES = ("first_t1", "first_t2", "first_t3")
 
 
 def _signals(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame,
-             years: Mapping[str, int]) -> DataFrame:
+             years: Mapping[str, int], flags: Sequence[tuple]) -> DataFrame:
     types = {c: "date" for c in FIRST_DATES + ("last_payment",)}
-    wide = [c for c, _, _ in EVIDENCE_FLAGS] + list(BENEFIT_COLUMNS) + list(years) \
+    wide = [c for c, _, _ in flags] + list(BENEFIT_COLUMNS) + list(years) \
         + ["last_payment"]
 
     def part(df: DataFrame, given: Mapping[str, Column]) -> DataFrame:
@@ -58,7 +63,7 @@ def _signals(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame,
             for c in wide])
 
     ev = {c: (F.col(field) if tag is None else F.when(F.col("source") == tag, F.col(field)))
-          for c, tag, field in EVIDENCE_FLAGS}
+          for c, tag, field in flags}
     bn = {"msd_anypayment": F.lit(1)}
     for tier, (flag_name, first_name) in TIERS.items():
         is_tier = F.col("tier_payment") == tier
@@ -80,33 +85,42 @@ def cohort(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame,
            employer: int = P.DEFENCE_EMPLOYER, min_amount: Decimal = P.MIN_PAYMENT,
            current_from: dt.date = P.CURRENT_EMPLOYEE_FROM,
            years: Mapping[str, int] = P.ACTIVITY_YEARS,
-           cutoffs: Mapping[str, dt.date] = P.STATUS_CUTOFFS) -> DataFrame:
+           cutoffs: Mapping[str, dt.date] = P.STATUS_CUTOFFS,
+           flags: Sequence[tuple] = EVIDENCE_FLAGS) -> DataFrame:
     """One row per person of the population: evidence flags, benefit and payroll
     summaries, and status at each cutoff.
 
     ``evidence`` has evidence-stack rows, ``ledger`` benefit-ledger rows and
-    ``payroll`` raw payroll returns (only qualifying ones count).
+    ``payroll`` raw payroll returns (only qualifying ones count). ``flags`` lists the
+    evidence flag columns in order.
     """
     qualifying = qualifying_payroll(payroll, employer, min_amount)
-    signals = _signals(evidence, ledger, qualifying, years)
+    signals = _signals(evidence, ledger, qualifying, years, flags)
     names = [c for c in signals.columns if c != "person_id"]
     merged = signals.groupBy("person_id").agg(
         *[(F.min(c) if c in FIRST_DATES else F.max(c)).alias(c) for c in names])
     last = F.col("last_payment")
     paid = last.isNotNull()
     return merged.select(
-        *[c for c in MATRIX_COLUMNS if c not in PAYROLL_COLUMNS],
+        "person_id", *[c for c, _, _ in flags], *BENEFIT_COLUMNS,
         F.when(paid, flag(last < F.lit(current_from))).alias("ir_prevemployee"),
         F.when(paid, flag(last >= F.lit(current_from))).alias("ir_currentemployee"),
         *years, *status_columns(last, cutoffs))
 
 
-def evidence_matrix(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame) -> DataFrame:
-    return cohort(evidence, ledger, payroll).select(*MATRIX_COLUMNS)
+def first_identification(evidence: DataFrame, ledger: DataFrame, spans: DataFrame) -> DataFrame:
+    """The earliest dated signal of each person and the source it came from.
 
-
-def status_at_cutoff(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame) -> DataFrame:
-    return cohort(evidence, ledger, payroll).select("person_id", *STATUS_COLUMNS)
+    ``spans`` is an employment span table, so the many payroll returns are already one row
+    per person. A person without any dated signal has a NULL date and one of their sources.
+    """
+    signals = (evidence.select("person_id", "start_date", "source")
+               .unionByName(ledger.select("person_id", "start_date", F.lit("MSD").alias("source")))
+               .unionByName(spans.select("person_id", F.col("first_payment").alias("start_date"),
+                                         F.lit("IR").alias("source"))))
+    return signals.groupBy("person_id").agg(
+        F.min("start_date").alias("first_date"),
+        F.coalesce(F.min_by("source", "start_date"), F.min("source")).alias("source"))
 
 
 def population(evidence: DataFrame, spans: DataFrame, benefits: DataFrame) -> DataFrame:

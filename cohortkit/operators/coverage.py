@@ -158,6 +158,29 @@ def branch_capture(accepted: DataFrame, cohort: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("_found") == 1, F.col("person_id"))).alias("n_identified"))
 
 
+def source_contribution(members: DataFrame, linked: DataFrame,
+                        signals: Sequence[str]) -> DataFrame:
+    """What each signal column adds to the cohort, one row per signal.
+
+    A signal finds the people whose column is 1. ``n_only`` counts those that no other
+    signal finds; the ``n_roster`` columns count only people also in ``linked``. The
+    cohort has one row per person, so everything is one pass of conditional counts, and
+    a signal that finds nobody has zeros.
+    """
+    found = {s: F.coalesce(F.col(s) == 1, F.lit(False)) for s in signals}
+    known = linked.select("person_id").distinct().withColumn("_linked", F.lit(True))
+    people = (members.select("person_id", *[hit.alias(s) for s, hit in found.items()])
+              .join(known, "person_id", "left")
+              .withColumn("_alone", sum(F.col(s).cast("int") for s in signals) == 1))
+    counts = {"n_people": F.lit(True), "n_only": F.col("_alone"), "n_roster": F.col("_linked"),
+              "n_roster_only": F.col("_alone") & F.col("_linked")}
+    totals = people.agg(*[F.count_if(F.col(s) & kept).alias(f"{s}_{name}")
+                          for s in signals for name, kept in counts.items()])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("signal"), *[F.col(f"{s}_{name}").alias(name) for name in counts])
+        for s in signals])))
+
+
 def coverage_report(capture: DataFrame, overlap: DataFrame, people: DataFrame,
                     year: int = P.REPORT_YEAR, count: Counter = exact_count) -> DataFrame:
     """The long report: population funnel and capture cross-tab over all linked persons,

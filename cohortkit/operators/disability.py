@@ -221,6 +221,11 @@ def observation_spells(long: DataFrame) -> DataFrame:
     return _close_spells(long)
 
 
+def non_empty(spells: DataFrame) -> DataFrame:
+    """Spells without those that end before they start; a spell with a NULL date stays."""
+    return spells.filter(F.coalesce(F.col("finishdate") >= F.col("startdate"), F.lit(True)))
+
+
 def condensed_spells(long: DataFrame) -> DataFrame:
     """Spells that start only when the level or the source changes."""
     w = _spell_window()

@@ -122,12 +122,16 @@ def benefit_ledger(benefits: DataFrame,
     to decision (negative when the decision came first).
     """
     serv = code("serv_code")
-    keep = None
+    keep = wide = None
     for tier, codes in tier_codes.items():
         cond = (F.col("tier") == tier) & serv.isin(list(codes))
         keep = cond if keep is None else keep | cond
+        # Trimmed codes can't be pushed to the scan; this wider plain filter can.
+        for c in codes:
+            begins = (F.col("tier") == tier) & F.col("serv_code").startswith(c)
+            wide = begins if wide is None else wide | begins
     lump = F.col("tier") == 3
-    return benefits.filter(keep).select(
+    return benefits.filter(wide).filter(keep).select(
         "person_id", F.col("tier").alias("tier_payment"), "serv_code",
         F.when(lump, F.col("app_date")).otherwise(F.col("start_date")).alias("start_date"),
         F.when(lump, F.col("decision_date")).otherwise(F.col("end_date")).alias("end_date"),

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit import presets as P
 from cohortkit.operators import attainment as A
 from cohortkit.plans.common import default_output, inputs
-from cohortkit.sources import publish_view, replace_table
+from cohortkit.session import Scratch
+from cohortkit.sources import publish_view, reads_from, replace_table
 
 AWARD_VIEW = "qualification_awards"
 
@@ -65,22 +66,23 @@ def build_qualification_panel(spark: SparkSession, root: str, panel: DataFrame,
                               out_dir: str) -> DataFrame:
     """Write the provider entity table and the refreshed panel under ``out_dir``.
 
-    The quarterly highest levels are stored once (``out_dir/quarterly_highest``) and
-    both outputs are derived from the stored copy. The band rows are checked to be unique per person and quarter before anything is
-    written. The panel is written to ``out_dir/panel``, which must not be where
+    Both outputs are derived from one staged copy of the quarterly highest levels. The band
+    rows are checked to be unique per person and quarter before anything is written under
+    ``out_dir``. The panel is written to ``out_dir/panel``, which must not be where
     ``panel`` is read from; a rerun writes identical rows. Returns the stored panel.
     """
     panel_path = os.path.join(out_dir, "panel")
-    target = os.path.abspath(panel_path.replace("file:", ""))
-    if any(os.path.abspath(f.replace("file:", "")).startswith(target) for f in panel.inputFiles()):
+    if reads_from(panel, panel_path):
         raise ValueError(f"the refreshed panel would overwrite its own input at {panel_path}")
-    quarterly_path = os.path.join(out_dir, "quarterly_highest")
-    replace_table(quarterly_highest(spark, root), quarterly_path)
-    quarterly = spark.read.parquet(quarterly_path)
-    bands = A.level_bands(quarterly)
-    A.assert_unique(bands, ["person_id", "quarter"])
-    replace_table(A.provider_entities(quarterly), os.path.join(out_dir, "provider_entities"))
-    replace_table(refresh_panel(panel, bands), panel_path)
+    scratch = Scratch(spark, "qualification-panel")
+    try:
+        quarterly = scratch.store(quarterly_highest(spark, root), "quarterly_highest")
+        bands = A.level_bands(quarterly)
+        A.assert_unique(bands, ["person_id", "quarter"])
+        replace_table(A.provider_entities(quarterly), os.path.join(out_dir, "provider_entities"))
+        replace_table(refresh_panel(panel, bands), panel_path)
+    finally:
+        scratch.remove()
     return spark.read.parquet(panel_path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +126,21 @@ def hospital_code_or_text_evidence(spark: SparkSession, root: str) -> DataFrame:
                                inputs(spark, root).occupation_lookup)
 
 
+def administrative_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence rows from injury claims, visas, border journeys and hospital stays."""
+    parts = [rows(spark, root).select(*E.EVIDENCE_COLUMNS) for rows in
+             (claim_text_evidence, visa_scheme_evidence, journey_length_evidence,
+              hospital_code_or_text_evidence)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def all_source_parts(spark: SparkSession, root: str) -> CohortParts:
+    """The cohort's record sets with administrative evidence added."""
+    p = cohort_parts(inputs(spark, root))
+    return CohortParts(evidence=p.evidence.unionByName(administrative_evidence(spark, root)),
+                       ledger=p.ledger, payroll=p.payroll)
+
+
 def population_union(spark: SparkSession, root: str) -> DataFrame:
     t = inputs(spark, root)
     p = cohort_parts(t)
@@ -165,6 +181,22 @@ def intake_lookup(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "valid"))
 
 
+def all_source_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort found by every source, administrative records included."""
+    p = all_source_parts(spark, root)
+    return C.cohort(p.evidence, p.ledger, p.payroll, flags=C.ALL_SOURCE_FLAGS)
+
+
+def first_identification(spark: SparkSession, root: str) -> DataFrame:
+    """When each member of the all-source cohort was first identified, and by which source."""
+    p = all_source_parts(spark, root)
+    return C.first_identification(p.evidence, p.ledger, M.employment_span(p.payroll))
+
+
+COHORT_INPUTS = ("survey_returns", "registrations", "occupation_lookup", "payroll_returns",
+                 "benefit_payments")
+
+
 def build_cohort(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """End-to-end cohort build.
 
@@ -175,17 +207,35 @@ def build_cohort(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     is computed once. Returns the stored cohort.
     """
     t = inputs(spark, root)
-    for name in ("survey_returns", "registrations", "occupation_lookup", "payroll_returns",
-                 "benefit_payments"):
+    for name in COHORT_INPUTS:
         getattr(t, name)
     p = cohort_parts(t)
+    return _store_cohort(spark, C.cohort(p.evidence, p.ledger, p.payroll), p.ledger, out_dir)
+
+
+def build_all_source_cohort(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """:func:`build_cohort` extended by injury claims, visas, border journeys and hospital
+    stays, each with its own evidence flag. Writes the same three tables."""
+    t = inputs(spark, root)
+    for name in COHORT_INPUTS + ("occupation_records", "visa_decisions"):
+        getattr(t, name)
+    return _store_cohort(spark, all_source_cohort(spark, root),
+                         M.benefit_ledger(t.benefit_payments), out_dir)
+
+
+def _store_cohort(spark: SparkSession, members: DataFrame, ledger: DataFrame,
+                  out_dir: str) -> DataFrame:
     cohort_path = os.path.join(out_dir, "cohort")
-    replace_table(C.cohort(p.evidence, p.ledger, p.payroll), cohort_path)
+    replace_table(members, cohort_path)
     stored = spark.read.parquet(cohort_path)
     replace_table(stored.filter(F.col("status_2019") == 1), os.path.join(out_dir, "cohort_2019"))
-    replace_table(M.benefit_spans(p.ledger), os.path.join(out_dir, "benefit_spans"))
-    return stored.select(*C.COHORT_COLUMNS)
+    replace_table(M.benefit_spans(ledger), os.path.join(out_dir, "benefit_spans"))
+    return stored
 
 
 def cohort_build(spark: SparkSession, root: str) -> DataFrame:
     return build_cohort(spark, root, default_output(spark, "cohort"))
+
+
+def all_source_cohort_build(spark: SparkSession, root: str) -> DataFrame:
+    return build_all_source_cohort(spark, root, default_output(spark, "all_source_cohort"))

@@ -265,3 +265,73 @@ SELECT b.person_id, s.last_payment,
        b.first_t3, CAST(date_diff('day', s.last_payment, b.first_t3) AS INTEGER) AS days_to_t3
 FROM ({BENEFIT_SUMMARY_SQL}) b JOIN ({EMPLOYMENT_SPAN_SQL}) s ON s.person_id = b.person_id
 """
+
+_STATED_COLUMNS = """CAST(NULL AS VARCHAR) AS ind_code, {start} AS start_date, {end} AS end_date,
+       1 AS occ_service, CAST(NULL AS INTEGER) AS ind_defence"""
+_NO_EX_SERVICE = "CAST(NULL AS INTEGER) AS ex_service"
+
+CLAIM_TEXT_EVIDENCE_SQL = f"""
+SELECT person_id, 'ACC' AS source, '51551' AS occ_code,
+       {_STATED_COLUMNS.format(start="start_date", end="start_date")}, {_NO_EX_SERVICE}
+FROM occupation_records
+WHERE source = 'injury_claim' AND upper(rtrim(occupation_text)) = 'ARMED FORCES'
+"""
+
+JOURNEY_LENGTH_EVIDENCE_SQL = f"""
+SELECT person_id, 'Cust' AS source, occupation_code AS occ_code,
+       {_STATED_COLUMNS.format(start="start_date", end="start_date")}, {_NO_EX_SERVICE},
+       CASE length(rtrim(occupation_code)) WHEN 4 THEN 'ANZSCO 2006 4-digit'
+            ELSE 'ANZSCO 2006 6-digit' END AS occ_standard
+FROM occupation_records
+WHERE source = 'journey' AND rtrim(occupation_code) IN ('1392', '4411', {D6})
+"""
+
+VISA_SCHEME_EVIDENCE_SQL = f"""
+SELECT DISTINCT o.person_id, 'IMMIG' AS source, o.occupation_code AS occ_code,
+       {_STATED_COLUMNS.format(start="d.decision_date", end="d.decision_date")}, {_NO_EX_SERVICE}
+FROM occupation_records o
+JOIN visa_decisions d ON d.person_id = o.person_id AND d.application_id = o.application_id
+WHERE o.source = 'visa' AND ((o.scheme = 0 AND rtrim(o.occupation_code) = '51551')
+                             OR (o.scheme = 1 AND rtrim(o.occupation_code) IN ({D6})))
+"""
+
+HOSPITAL_CODE_OR_TEXT_EVIDENCE_SQL = f"""
+WITH h AS (
+  SELECT r.*, l.ex_service, l.occ_text_raw IS NOT NULL AS by_text,
+         COALESCE(rtrim(r.occupation_code) IN ('0111', '5155', {D6}), false) AS by_code
+  FROM occupation_records r
+  LEFT JOIN occupation_lookup l ON l.service_related = 1
+       AND upper(rtrim(l.occ_text_raw)) = upper(rtrim(r.occupation_text))
+  WHERE r.source = 'hospital'
+)
+SELECT person_id, 'HOSP' AS source,
+       CASE WHEN by_code THEN occupation_code ELSE occupation_text END AS occ_code,
+       {_STATED_COLUMNS.format(start="start_date", end="end_date")}, ex_service
+FROM h WHERE by_code OR by_text
+"""
+
+# Cohort members keep their values; people known only from administrative records join with
+# no other signal, so they count as never paid by defence.
+ALL_SOURCE_COHORT_BUILD_SQL = f"""
+WITH c AS ({COHORT_BUILD_SQL}),
+a AS (
+  SELECT person_id, max(acc) AS occ_acc, max(immig) AS occ_immig, max(journey) AS occ_journey,
+         max(hospital) AS occ_hospital
+  FROM (SELECT person_id, 1 AS acc, NULL AS immig, NULL AS journey, NULL AS hospital
+        FROM ({CLAIM_TEXT_EVIDENCE_SQL}) e1
+        UNION ALL SELECT person_id, NULL, 1, NULL, NULL FROM ({VISA_SCHEME_EVIDENCE_SQL}) e2
+        UNION ALL SELECT person_id, NULL, NULL, 1, NULL FROM ({JOURNEY_LENGTH_EVIDENCE_SQL}) e3
+        UNION ALL SELECT person_id, NULL, NULL, NULL, 1
+        FROM ({HOSPITAL_CODE_OR_TEXT_EVIDENCE_SQL}) e4) u
+  GROUP BY person_id
+)
+SELECT c.* REPLACE (
+         COALESCE(c.person_id, a.person_id) AS person_id,
+         CASE WHEN a.person_id IS NOT NULL THEN 1 ELSE c.occ_any END AS occ_any,
+         COALESCE(c.status_2019, 1) AS status_2019,
+         COALESCE(c.status_1_year_2019, 1) AS status_1_year_2019,
+         COALESCE(c.status_2021, 1) AS status_2021,
+         COALESCE(c.status_1_year_2021, 1) AS status_1_year_2021),
+       a.occ_acc, a.occ_immig, a.occ_journey, a.occ_hospital
+FROM c FULL JOIN a ON a.person_id = c.person_id
+"""

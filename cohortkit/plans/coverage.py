@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortkit import presets as P
 from cohortkit.operators import attainment as A
+from cohortkit.operators import cohort as C
 from cohortkit.operators import coverage as V
 from cohortkit.operators import linkage as K
 from cohortkit.plans import attainment, cohort, disability, linkage
@@ -98,6 +99,18 @@ def roster_branch_capture(spark: SparkSession, root: str) -> DataFrame:
     return V.branch_capture(accepted, cohort.cohort_frame(spark, root))
 
 
+SIGNALS = (tuple(c for c, tag, _ in C.ALL_SOURCE_FLAGS if tag)
+           + ("msd_pension", "msd_supplementary", "msd_lumpsum", "ir_prevemployee",
+              "ir_currentemployee"))
+
+
+def source_contribution(spark: SparkSession, root: str) -> DataFrame:
+    """People each source finds, people only it finds, and how many of them are on the
+    known roster, to decide which sources are worth keeping in the cohort."""
+    return V.source_contribution(cohort.all_source_cohort(spark, root),
+                                 linkage.link_accept(spark, root), SIGNALS)
+
+
 def cohort_attainment_profile(spark: SparkSession, root: str,
                               quarters=P.PANEL_QUARTERS) -> DataFrame:
     """People per quarter, cohort membership and highest qualification level.

@@ -4,7 +4,7 @@ Built on the linkage and cohort reference SQL, so these check the whole chain.
 """
 
 from cohortkit.plans.attainment_sql import QUARTERLY_HIGHEST_SQL
-from cohortkit.plans.cohort_sql import COHORT_BUILD_SQL
+from cohortkit.plans.cohort_sql import ALL_SOURCE_COHORT_BUILD_SQL, COHORT_BUILD_SQL
 from cohortkit.plans.disability_sql import OBSERVATION_SPELLS_SQL
 from cohortkit.plans.linkage_sql import LINK_ACCEPT_SQL, ROSTER_LINK_RESOLVE_SQL
 
@@ -151,3 +151,25 @@ SELECT res_pop_2021, 'population definition' AS col1,
        count(DISTINCT person_id) AS n
 FROM f GROUP BY 1, 2, 3
 """
+
+_SIGNALS = ("occ_cen13, occ_cen18, occ_hlfs, occ_gss, occ_acc, occ_immig, occ_journey, occ_birth, "
+            "occ_marriage, occ_civil, occ_death, occ_hospital, ind_cen13, ind_cen18, ind_hlfs, "
+            "msd_pension, msd_supplementary, msd_lumpsum, ir_prevemployee, ir_currentemployee")
+
+SOURCE_CONTRIBUTION_SQL = f"""
+WITH members AS MATERIALIZED ({ALL_SOURCE_COHORT_BUILD_SQL}),
+hits AS (
+  SELECT person_id, signal FROM (UNPIVOT members ON {_SIGNALS} INTO NAME signal VALUE hit)
+  WHERE hit = 1
+),
+alone AS (SELECT person_id FROM hits GROUP BY 1 HAVING count(*) = 1),
+linked AS (SELECT DISTINCT person_id FROM ({LINK_ACCEPT_SQL}) l)
+SELECT s.signal, count(h.person_id) AS n_people, count(a.person_id) AS n_only,
+       count(l.person_id) AS n_roster,
+       count(CASE WHEN a.person_id IS NOT NULL THEN l.person_id END) AS n_roster_only
+FROM (SELECT unnest(string_split('{_SIGNALS}', ', ')) AS signal) s
+LEFT JOIN hits h ON h.signal = s.signal
+LEFT JOIN alone a ON a.person_id = h.person_id
+LEFT JOIN linked l ON l.person_id = h.person_id
+GROUP BY s.signal
+"""

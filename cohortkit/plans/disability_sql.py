@@ -159,3 +159,57 @@ SELECT * FROM ({OBSERVATION_SPELLS_SQL}) s WHERE func_disability_type = 'walking
 """
 
 DISABILITY_SPELLS_BUILD_SQL = OBSERVATION_SPELLS_SQL
+
+_NEED_CODES = {
+    "dv_hearing": "1003, 1004", "dv_seeing": "1001, 1002",
+    "dv_walking": "1101, 1102, 1103, 1111",
+    "dv_remembering": "1201, 1202, 1203, 1208, 1299",
+    "dv_washing": "1402, 1403, 1404, 1405", "dv_communication": "1005, 1006, 1801, 1803"}
+_NEEDS = ", ".join(f"CASE WHEN n.code IN ({codes}) THEN 2 END AS {m}"
+                   for m, codes in _NEED_CODES.items())
+
+SUPPORT_NEEDS_MEASURES_SQL = f"""
+WITH dated AS (
+  SELECT DISTINCT person_id, assessment_id, client_id,
+         CAST(try_strptime(substr(completed_text, 1, 7), '%d%b%y') AS DATE) AS event_date
+  FROM needs_assessments
+)
+SELECT n.person_id, 'SOCRATES' AS record_source, d.event_date, {_NEEDS}
+FROM support_needs n
+JOIN dated d ON d.person_id = n.person_id AND d.assessment_id = n.assessment_id
+            AND d.client_id = n.client_id
+"""
+
+# A spell ends the day before the next later date on which its measure is seen; of several
+# levels seen on one date the highest holds, from the source that sorts last.
+ALL_SOURCE_DISABILITY_BUILD_SQL = f"""
+WITH recoded AS (
+  {CENSUS_DISABILITY_RECODE_SQL}
+  UNION ALL {SURVEY_DISABILITY_RECODE_SQL}
+  UNION ALL {CARE_ASSESSMENT_RECODE_SQL}
+  UNION ALL SELECT * FROM ({SUPPORT_NEEDS_MEASURES_SQL}) needs
+),
+obs AS (SELECT person_id, record_source, event_date, {_MAXES} FROM recoded GROUP BY 1, 2, 3),
+scored AS (
+  SELECT *, CASE WHEN {_ANY_SEVERE} THEN 1 ELSE 0 END AS any_functional_disability
+  FROM obs WHERE {_ANY_MEASURE}
+),
+long AS ({" UNION ALL ".join(
+    f"SELECT person_id, record_source, event_date, '{name}' AS func_disability_type, "
+    f"{column} AS func_disability_ind FROM scored WHERE {column} IS NOT NULL"
+    for name, column in _LONG_PARTS)}),
+keyed AS (
+  SELECT *, row_number() OVER (PARTITION BY person_id, func_disability_type
+      ORDER BY event_date ASC NULLS FIRST, func_disability_ind, record_source) AS pos
+  FROM long
+)
+SELECT a.person_id, a.record_source, a.func_disability_type, a.func_disability_ind,
+       a.event_date AS startdate,
+       CASE WHEN b.pos IS NULL THEN DATE '9999-12-31'
+            ELSE CAST(b.event_date - INTERVAL 1 DAY AS DATE) END AS finishdate
+FROM keyed a
+LEFT JOIN keyed b
+  ON a.person_id = b.person_id AND a.func_disability_type = b.func_disability_type
+ AND b.pos = a.pos + 1
+WHERE b.pos IS NULL OR a.event_date IS NULL OR b.event_date IS NULL OR b.event_date > a.event_date
+"""

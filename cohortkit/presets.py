@@ -88,4 +88,8 @@ PANEL_QUARTERS = tuple(dt.date(y, m, 1) for y, m in
 # Coverage report.
 REPORT_YEAR = 2021
 AGE_CAP = 90
+
+# Analysis dataset: its years, and the age from which people are compared separately.
+ANALYSIS_YEARS = (2019, 2021)
+OLDER_FROM = 65
 ETHNICITY_LABELS = ("European", "Maori", "Pacific", "Asian", "MELAA", "Other")

@@ -83,10 +83,14 @@ class Scratch:
         self.base = scratch_path(spark, label)
         self._stored: set[str] = set()
 
+    def path(self, name: str) -> str:
+        """Where the run keeps table ``name``, for callers that write it themselves."""
+        self._stored.add(name)
+        return os.path.join(self.base, name)
+
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        path = os.path.join(self.base, name)
+        path = self.path(name)
         df.write.option("compression", "zstd").parquet(path)
-        self._stored.add(name)
         return self.spark.read.parquet(path)
 
     def remove(self, *names: str) -> None:

@@ -32,6 +32,22 @@ def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] | None =
     writer.parquet(path)
 
 
+def reads_from(df: DataFrame, folder: str) -> bool:
+    """Whether any file that ``df`` reads lies in ``folder``.
+
+    Both sides are compared as full paths with their file system, so a folder named without
+    a scheme matches files listed with one.
+    """
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+
+    def qualified(path) -> str:
+        return path.getFileSystem(conf).makeQualified(path).toString()
+    target = qualified(jvm.org.apache.hadoop.fs.Path(folder))
+    parents = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
+    return any((qualified(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(p))) + "/")
+               .startswith(target + "/") for p in parents)
+
+
 def append_typed(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Append rows to a typed table at ``path``, casting by position to its schema."""
     conform(df, schema).write.mode("append").option("compression", "zstd").parquet(path)

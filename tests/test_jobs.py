@@ -13,12 +13,13 @@ from oracle import data_root
 from pyspark.sql import functions as F
 
 from cohortkit.functions import schema_of
+from cohortkit.operators import cohort as C
 from cohortkit.operators import evidence as E
 from cohortkit.operators import coverage as coverage_operators
 from cohortkit.operators import graph as G
 from cohortkit.operators import lookups as L
 from cohortkit.plans import attainment, cohort, coverage, disability, linkage
-from cohortkit.sources import DECLARED, SchemaMismatch, read_lookup, read_table
+from cohortkit.sources import DECLARED, SchemaMismatch, read_lookup, read_table, reads_from
 from cohortkit.sources.sinks import write_clustered
 from cohortkit.streaming import payroll as S
 
@@ -117,6 +118,39 @@ def test_non_empty_spells_neither_overlap_nor_leave_gaps(spark):
             assert a[3] < b[2] or b[3] < b[2]
 
 
+def test_all_source_builds_write_their_tables(spark, scratch):
+    root = data_root("odd")
+    members = cohort.build_all_source_cohort(spark, root, os.path.join(scratch, "cohort"))
+    subset = spark.read.parquet(os.path.join(scratch, "cohort", "cohort_2019"))
+    assert rows_of(subset) == rows_of(members.filter("status_2019 = 1"))
+    spells = disability.build_all_source_disability(spark, root, os.path.join(scratch, "spells"))
+    assert spells.filter("finishdate < startdate").count() == 0
+    view = spark.table("all_source_disability_walking")
+    assert view.count() == spells.filter("func_disability_type = 'walking'").count() > 0
+
+
+def test_first_identification_takes_the_earliest_dated_signal(spark):
+    day = dt.date
+    evidence = spark.createDataFrame(
+        [(1, day(2018, 3, 6), "CEN18"), (1, day(2013, 3, 5), "CEN13"), (2, None, "GSS18"),
+         (3, None, "BIR"), (4, day(2020, 1, 1), "ACC")],
+        "person_id bigint, start_date date, source string")
+    ledger = spark.createDataFrame([(3, day(2015, 1, 1)), (5, None)],
+                                   "person_id bigint, start_date date")
+    spans = spark.createDataFrame([(4, day(2010, 5, 31))], "person_id bigint, first_payment date")
+    found = C.first_identification(evidence, ledger, spans)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, day(2013, 3, 5), "CEN13"), (2, None, "GSS18"), (3, day(2015, 1, 1), "MSD"),
+        (4, day(2010, 5, 31), "IR"), (5, None, "MSD")}
+
+
+def test_first_identification_covers_the_all_source_cohort(spark):
+    root = data_root("odd")
+    first = cohort.first_identification(spark, root)
+    members = cohort.all_source_cohort(spark, root)
+    assert rows_of(first.select("person_id")) == rows_of(members.select("person_id"))
+
+
 def test_panel_build_keeps_rows_and_writes_entities(spark, scratch):
     root = data_root("sf0.01")
     panel = attainment.qualification_panel_build(spark, root)
@@ -292,7 +326,9 @@ def test_plans_stay_in_the_jvm_without_cartesian_products_or_global_windows(spar
 def test_scans_read_only_needed_columns_and_push_filters(spark):
     root = data_root("sf0.001")
     plan = _plan(E.coded_evidence(read_table(spark, root, "survey_returns")))
-    assert "PushedFilters: [" in plan and "dffcl_hearing" not in plan
+    assert "In(collection, [CEN2013,CEN2018,GSS,HLFS])" in plan and "dffcl_hearing" not in plan
+    ledger = _plan(cohort.benefit_ledger(spark, root))
+    assert "StringStartsWith(serv_code,181)" in ledger
     spans = _plan(cohort.employment_span(spark, root))
     assert "EqualTo(employer_id,4400000001)" in spans and "received_ts" not in spans
 
@@ -327,6 +363,25 @@ def test_panel_refresh_never_writes_over_its_input(spark, scratch):
     assert rows_of(again) == before
 
 
+def test_panel_build_writes_nothing_when_band_rows_repeat(spark, scratch, monkeypatch):
+    from cohortkit.operators import attainment as A
+    root, out = data_root("sf0.001"), os.path.join(scratch, "out")
+    rows = attainment.quarterly_highest(spark, root)
+    monkeypatch.setattr(attainment, "quarterly_highest", lambda *_: rows.unionByName(rows))
+    with pytest.raises(A.DuplicateKeys):
+        attainment.build_qualification_panel(
+            spark, root, A.quarter_panel(read_table(spark, root, "people")), out)
+    assert not os.path.exists(out)
+
+
+def test_input_folders_are_compared_as_full_paths(spark, scratch):
+    path = os.path.join(scratch, "panel old")
+    spark.range(3).write.parquet(path)
+    df = spark.read.parquet(path)
+    assert reads_from(df, path) and reads_from(df, "file:" + path) and reads_from(df, scratch)
+    assert not reads_from(df, os.path.join(scratch, "panel"))
+
+
 def test_lookup_intake_writes_quarantine(spark):
     valid = cohort.lookup_intake(spark, data_root("odd"))
     assert valid.count() > 0

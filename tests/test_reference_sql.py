@@ -11,7 +11,7 @@ import pytest
 
 from oracle import assert_same_rows, data_root
 
-PLAN_MODULES = ("attainment", "cohort", "coverage", "disability", "linkage")
+PLAN_MODULES = ("analysis", "attainment", "cohort", "coverage", "disability", "linkage")
 
 
 def _pairs():

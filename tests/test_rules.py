@@ -374,20 +374,6 @@ def test_support_needs_set_listed_measures_to_two(spark):
                            (1, d("2019-03-05"), 2, None, None), (2, None, None, None, 2)])
 
 
-def test_relational_helpers(spark):
-    from cohortkit.operators import relational as R
-    df = spark.createDataFrame([(1, 5), (2, None), (3, 9)], "k bigint, v int")
-    assert sorted(r.k for r in R.delete_where(df, F.col("v") > 6).collect()) == [1, 2]
-    members = spark.createDataFrame([(1,), (1,), (3,)], "k bigint")
-    flags = {r.k: r.hit for r in R.exists_flag(df, members, "k", "hit").collect()}
-    assert flags == {1: 1, 2: 0, 3: 1}
-    other = spark.createDataFrame([(7, "1")], "a bigint, b string")
-    stacked = R.union_all([df, other], by_position=True)
-    assert stacked.count() == 4 and stacked.schema == df.schema
-    assert R.union_distinct([df, df]).count() == 3
-    assert [r.k for r in R.preview(df, ["k"], 2).collect()] == [1, 2]
-
-
 def test_claims_journeys_and_visas(spark):
     claims = frame(spark, "person_id bigint, lodgement_date date, occupation_text string",
                    [(1, d("2019-01-02"), "armed forces  "), (2, d("2019-01-03"), "ARMED FORCE")])
