@@ -12,9 +12,9 @@ through a join of 64-bit digests. A digest that two different chunks share is le
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -26,26 +26,36 @@ MIN_WORDS = 10
 #: One in so many places that could end a chunk doesn't.
 RUN_ON = 4
 
-_LINE_END = re.compile(rb"\n|[.!?,;:](?=\s)")
+_CLAUSE_END = np.isin(np.arange(256), list(b".!?,;:"))
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
 _PRIME = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
+def line_ends(raw: bytes) -> list[int]:
+    """Where lines end: after a newline, after punctuation before white space, and at the end."""
+    text = np.frombuffer(raw, np.uint8)
+    ends = text == 10
+    ends[:-1] |= _CLAUSE_END[text[:-1]] & _SPACE[text[1:]]
+    return [*(np.flatnonzero(ends) + 1).tolist(), len(raw)]
+
+
 def chunks_of(raw: bytes) -> Iterator[tuple[int, int, int]]:
     """``(start, end, lines)`` of the consecutive chunks of a text."""
     start = at = lines = words = before = 0
-    for end in [*(m.end() for m in _LINE_END.finditer(raw)), len(raw)]:
+    for end in line_ends(raw):
         line = raw[at:end].strip()
         at = end
         if line:
             words += line.count(b" ") + 1
             own = xxhash.xxh3_64_intdigest(line)
-            rolling = ((before * _PRIME + own) * _PRIME) & _MASK
-            before = own
             lines += 1
-            if lines >= MIN_LINES and words >= MIN_WORDS and (rolling >> 32) % RUN_ON:
-                yield start, end, lines
-                start, lines, words = end, 0, 0
+            if lines >= MIN_LINES and words >= MIN_WORDS:
+                rolling = ((before * _PRIME + own) * _PRIME) & _MASK
+                if (rolling >> 32) % RUN_ON:
+                    yield start, end, lines
+                    start, lines, words = end, 0, 0
+            before = own
     if start < len(raw):
         yield start, len(raw), lines
 
