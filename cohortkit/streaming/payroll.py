@@ -31,18 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit import presets as P
 from cohortkit.operators.payments import qualifying_payroll
-from cohortkit.sources.tables import DECLARED
 
 EPOCH = "batch_id"
 
 
-def payroll_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Payroll returns landing as Parquet files in ``landing``, oldest files first."""
-    return (spark.readStream.schema(DECLARED["payroll_returns"])
-            .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
-            .parquet(landing))
-
-
 def _append_changes(df: DataFrame, path: str, epoch: int,
                     partition_by: Sequence[str] = ()) -> None:
     tagged = df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
@@ -151,6 +143,7 @@ def start_monthly_headcount(returns: DataFrame, out: str, checkpoint: str,
     monthly_path = os.path.join(out, "monthly")
 
     def publish(batch: DataFrame, epoch: int) -> None:
+        batch.persist()  # used twice; without it the stateful aggregation would run again
         _append_changes(batch, pm_path, epoch, partition_by=["period_date"])
         spark = batch.sparkSession
         touched = batch.select("period_date").distinct()
@@ -159,6 +152,7 @@ def start_monthly_headcount(returns: DataFrame, out: str, checkpoint: str,
                   .agg(F.count("*").alias("n_people"),
                        F.sum("amount").cast("decimal(28,2)").alias("total_amt")))
         _append_changes(months, monthly_path, epoch)
+        batch.unpersist()
 
     def writer():
         w = (person_month.writeStream.outputMode("update").foreachBatch(publish)
