@@ -25,6 +25,8 @@ MIN_LINES = 2
 MIN_WORDS = 10
 #: One in so many places that could end a chunk doesn't.
 RUN_ON = 4
+#: Anything but white space and punctuation.
+_WORDS_REMAIN = r"[^\s\p{Z}\p{P}]"
 
 _CLAUSE_END = np.isin(np.arange(256), list(b".!?,;:"))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
@@ -144,10 +146,13 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id",
     return marked.select("doc", cleaned.alias("c")).select("doc", "c.*")
 
 
-def without_repeated(docs: DataFrame, min_left: float = 0.2, id_column: str = "doc_id",
+def without_repeated(docs: DataFrame, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
-    """``docs`` with cleaned texts; documents of which less than ``min_left`` remains are
-    copies of others and are dropped."""
-    cleaned = remove_repeated(docs, id_column, text_column).filter(F.col("left") >= min_left)
+    """``docs`` with cleaned texts; documents of which no words remain are dropped.
+
+    What remains stays however little it is, as it may be the only copy of its words.
+    """
+    cleaned = remove_repeated(docs, id_column, text_column).filter(
+        (F.col("removed") == 0) | F.col("text").rlike(_WORDS_REMAIN))
     return cleaned.select(*[F.col("text").alias(c) if c == text_column
                             else F.col("doc").getField(c).alias(c) for c in docs.columns])

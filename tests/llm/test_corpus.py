@@ -133,6 +133,17 @@ def test_repeated_passage_leaves_only_its_first_copy(spark):
     assert len(got[1].text) < len(own[1]) + len(passage) / 3
 
 
+def test_mostly_repeated_documents_keep_what_only_they_hold(spark):
+    first, added = "\n".join(sentences(31, 120)), "\n".join(sentences(32, 12))
+    own = "\n".join(sentences(33, 20))
+    docs = frame(spark, [first, first + "\n" + added, own + "\n" + added, None, "..."])
+    left = {r.doc_id: r.text for r in repeated_lines.without_repeated(docs).collect()}
+    assert left.keys() == {0, 1, 2, 3, 4} and left[0] == first
+    assert len(left[1]) < 0.2 * len(first) and left[1].endswith(added[-600:])
+    assert all(any(line in text for text in left.values() if text)
+               for line in (first + "\n" + added + "\n" + own).split("\n"))
+
+
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+",
             r"\+[0-9][\x20().0-9-]+[0-9]")
