@@ -1,10 +1,10 @@
 """Finding and masking personal data, also where it is disguised.
 
 Plain e-mail addresses, IP addresses, payment card and phone numbers are found by pattern.
-Texts with signs of a disguise then pass through a chain of transducers that write look-alike
-characters as ASCII, spelled digits as digits, and "(at)" or "dot" as the characters they
-stand for. Every character of the result knows which part of the source it came from, so
-what is found there is reported as a span of the original text.
+Texts then pass through a chain of transducers that write look-alike characters as ASCII,
+spelled digits as digits, and "(at)" or "dot" as the characters they stand for; those that
+come out changed are searched again. Every character of the result knows which part of the
+source it came from, so what is found there is reported as a span of the original text.
 
 Spans are counted in code points, the end exclusive. Null texts count as empty.
 """
@@ -103,16 +103,6 @@ _PLUS = re.compile(r"\bplus (?=[0-9])", re.I)
 # A bare "at" counts only before a name that is followed by a disguised dot.
 _AT = re.compile(rf"{_OPEN}(?:at|@){_CLOSE}| at (?=[A-Za-z0-9-]+{_DOT}[A-Za-z0-9])", re.I)
 _DOTS = re.compile(_DOT, re.I)
-_BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]", re.I)
-
-
-def has_disguise(text: str) -> bool:
-    """Whether any transducer may change the text in a way that matters."""
-    if not text.isascii() and not LOOKALIKES.keys().isdisjoint(text):
-        return True
-    lower = text.lower()
-    return (" dot " in lower or not DIGIT_WORDS.keys().isdisjoint(lower.replace("-", " ").split())
-            or any(c in text for c in "[({<") and bool(_BRACKETED.search(text)))
 
 
 @dataclass
@@ -139,6 +129,7 @@ class Rewritten:
 
 
 def undisguise(text: str) -> Rewritten:
+    """``text`` as it reads; the very same string if it holds no disguise."""
     out = Rewritten(text, range(len(text)), range(1, len(text) + 1))
     out = out.replace(_LOOKALIKE, LOOKALIKES.__getitem__)
     out = out.replace(_SPELLED, lambda m: DIGIT_WORDS[m.rstrip(" -").lower()])
@@ -152,8 +143,8 @@ def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
     unless a plain one of their kind covers them."""
     plain = detect(text)
     found = [(*s, True) for s in plain]
-    if has_disguise(text):
-        seen = undisguise(text)
+    seen = undisguise(text)
+    if seen.text is not text:
         own = [[s for s in plain if s[2] == kind] for kind in range(len(KINDS))]
         for a, b, kind in detect(seen.text):
             start, end = seen.starts[a], seen.ends[b - 1]

@@ -172,12 +172,27 @@ def test_plain_personal_data_matches_the_patterns():
     ("call plus one five five five one two three four five six seven", "phone",
      "plus one five five five one two three four five six seven"),
     ("ip one nine two dot 168 dot 1 dot 1", "ip", "one nine two dot 168 dot 1 dot 1"),
+    ("call plus 49 151 23456789 today", "phone", "plus 49 151 23456789"),
+    ("call +49 one.five.one (two.three.four) five.six.seven", "phone",
+     "+49 one.five.one (two.three.four) five.six.seven"),
 ])
 def test_disguised_personal_data_maps_back_to_the_source(text, kind, found):
     spans = [(personal_data.KINDS[k], text[a:b]) for a, b, k, _ in personal_data.find_spans(text)]
     assert spans == [(kind, found)]
 
 
+def test_disguises_are_found_whatever_else_the_text_holds():
+    rng = random.Random(5)
+    parts = ["plus ", "+", "49", "151", " ", ".", "-", "one", "Five", " dot ", "(dot)", " at ", "[at]", "@",
+             "mail", "com", "23456789", "１", "192", "\n"]
+    # One word of each disguise, far from the rest.
+    signs = " ~ one ~ a dot b ~ (at) ~ а ~ plus 1 ~"
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 16)))
+        with_signs = personal_data.find_spans(text + "\n~" + signs)
+        assert personal_data.find_spans(text) == [s for s in with_signs if s[1] <= len(text)]
+
+
 def test_packing_is_exact_and_tight(spark, vocabulary):
     texts = [" ".join(sentences(i, 1 + i * 7 % 90)) for i in range(120)] + [None, "", "<|endoftext|>"]
     pieces = packing.pack_documents(frame(spark, texts), vocabulary, with_ids=True).collect()
