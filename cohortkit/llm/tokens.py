@@ -2,7 +2,8 @@
 
 The vocabulary file is the one that the ``tokenizers`` library reads. Its merges are run by
 ``tiktoken``, which gives the same ids several times faster, for texts made of characters on
-which the two libraries' splitting rules agree; other texts go through ``tokenizers``.
+which the two libraries' splitting rules agree; other texts, and those that spell out an
+added token such as ``<|endoftext|>``, go through ``tokenizers``.
 """
 
 from __future__ import annotations
@@ -37,10 +38,10 @@ class Encoder:
         self._path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        self._added = {t["content"] for t in spec.get("added_tokens", [])}
         to_byte = _byte_of_char()
         ranks = {bytes(to_byte[c] for c in token): rank
-                 for token, rank in spec["model"]["vocab"].items() if token not in special}
+                 for token, rank in spec["model"]["vocab"].items() if token not in self._added}
         self._fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
                                        special_tokens={})
 
@@ -50,12 +51,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        exact = Tokenizer.from_file(self._path)
-        exact.encode_special_tokens = True
-        return exact
+        return Tokenizer.from_file(self._path)
 
     def ids(self, text: str) -> np.ndarray:
-        if _PLAIN.fullmatch(text) and not _LONG_BLANK.search(text):
+        if (_PLAIN.fullmatch(text) and not _LONG_BLANK.search(text)
+                and not any(token in text for token in self._added)):
             return np.array(self._fast.encode_ordinary(text), np.uint32)
         return np.array(self._exact.encode(text, add_special_tokens=False).ids, np.uint32)
 

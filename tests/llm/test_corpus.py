@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cohortkit.llm import (decontaminate, language, licences, near_duplicates, packing,
                            personal_data, quality, queries, repeated_lines, sharding, toxicity)
@@ -197,6 +198,7 @@ def test_packing_is_exact_and_tight(spark, vocabulary):
     texts = [" ".join(sentences(i, 1 + i * 7 % 90)) for i in range(120)] + [None, "", "<|endoftext|>"]
     pieces = packing.pack_documents(frame(spark, texts), vocabulary, with_ids=True).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
+    exact = Tokenizer.from_file(vocabulary)
     for p in pieces:
         assert p.length == len(p.ids)
         assert p.ids_crc32 == zlib.crc32(np.array(p.ids, "<u4").tobytes())
@@ -205,7 +207,7 @@ def test_packing_is_exact_and_tight(spark, vocabulary):
     for i, text in enumerate(texts):
         parts = sorted(by_doc[i])
         ids = [t for _, _, part in parts for t in part]
-        assert ids == [*encoder(vocabulary)._exact.encode(text or "", add_special_tokens=False).ids, 2]
+        assert ids == [*exact.encode(text or "", add_special_tokens=False).ids, 2]
         assert all(len(part) == 1024 for _, _, part in parts[1:])
     for places in by_sequence.values():
         at = 0
@@ -217,11 +219,12 @@ def test_packing_is_exact_and_tight(spark, vocabulary):
 
 
 def test_token_ids_agree_with_the_slower_encoder(vocabulary):
-    encode, rng = encoder(vocabulary), random.Random(1)
-    pool = [*map(chr, range(32, 127)), "\n", "\t", "é", "Ä", "ñ", "’", "漢", " ", "🙂", "  "]
+    encode, exact, rng = encoder(vocabulary), Tokenizer.from_file(vocabulary), random.Random(1)
+    assert encode.ids("a <|endoftext|>").tolist()[-1] == 50256
+    pool = [*map(chr, range(32, 127)), "<|endoftext|>", "\n", "\t", "é", "Ä", "ñ", "’", "漢", " ", "🙂", "  "]
     for _ in range(3000):
         text = "".join(rng.choices(pool, k=20))
-        assert encode.ids(text).tolist() == encode._exact.encode(text, add_special_tokens=False).ids
+        assert encode.ids(text).tolist() == exact.encode(text, add_special_tokens=False).ids
 
 
 def test_smallest_capacity_cuts():
