@@ -1,12 +1,15 @@
 """Licence notices in texts, by family.
 
-Paragraphs (lines) that hold a word that licence notices use are classified by a logistic
+Paragraphs that hold a word that licence notices use are classified by a logistic
 regression over hashed runs of one to three words. It is trained on variations of known
 notices and, as its "unknown" class, on sentences that use the same words otherwise. A family
 is accepted from a probability at which held-out unknown sentences almost never reach it, and
 only if the paragraph shares enough word pairs with a notice of that family; everything else
 is reported as "unknown".
 
+Blank lines end a paragraph. So does a line break where the text isn't wrapped: after a
+short or very long line, or between two sentences.
+
 The scan is a filter and a projection of the documents: no shuffle and no Python.
 """
 
@@ -28,7 +31,7 @@ VARIATIONS = 24
 
 # Usual wording of licence notices.
 NOTICES = {
-    "apache": ["Licensed under the Apache License, Version 2.0",
+    "apache": ["Licensed under the Apache License, Version 2.0", "Licensed under Apache 2.0",
                "you may not use this file except in compliance with the License"],
     "mit": ["Released under the MIT License", "Licensed under the MIT license",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -38,10 +41,17 @@ NOTICES = {
             "without modification, are permitted"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3",
             "you can redistribute it and/or modify it under the terms of the GNU General Public "
-            "License as published by the Free Software Foundation"],
-    "lgpl": ["Licensed under the GNU Lesser General Public License, version 2.1"],
-    "agpl": ["Licensed under the GNU Affero General Public License, version 3"],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+            "License as published by the Free Software Foundation",
+            "Licensed under the GNU GPL v3", "Released under the GPL"],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 2.1",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+             "Public License as published by the Free Software Foundation",
+             "Licensed under the GNU LGPL v3", "Released under the LGPL"],
+    "agpl": ["Licensed under the GNU Affero General Public License, version 3",
+             "you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation",
+             "Licensed under the GNU AGPL v3", "Released under the AGPL"],
+    "mpl": ["Licensed under the MPL 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "cc-by": ["Licensed under CC BY 4.0",
               "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons "
@@ -71,6 +81,27 @@ OTHER_USES = [
 ]
 # Words of which every notice above has at least one.
 ANCHORS = r"(?i)\b(licen[cs]e[ds]?|permission|permitted|redistribut\w+|public domain|rights reserved)\b"
+# Lengths of lines that may go on in the next one.
+WRAPPED_FROM, WRAPPED_TO = 40, 160
+# A notice often ends in the licence's name or version, without a full stop.
+_SENTENCE_END = r"""(?:[.!?]["')\]]*|\b[Ll]icen[cs]e|[0-9]|reserved)\s*$"""
+_SENTENCE_START = r"^[^\p{L}\p{N}]*(?!International|Universal|Unported)\p{Lu}"
+_FILLED = r"[\p{L}\p{N}]"
+
+
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of a text, each line of them led by a newline, its number and a colon."""
+    lines = F.split(text, "\n")
+
+    def numbered(line: Column, i: Column) -> Column:
+        before = F.get(lines, i - 1)
+        wrapped = (F.length(before).between(WRAPPED_FROM, WRAPPED_TO) & before.rlike(_FILLED)
+                   & line.rlike(_FILLED)
+                   & ~(before.rlike(_SENTENCE_END) & line.rlike(_SENTENCE_START)))
+        return F.concat(F.when(wrapped, "\n").otherwise("\n\n"), i.cast("string"), F.lit(":"), line)
+
+    marked = F.array_join(F.transform(lines, numbered), "")
+    return F.transform(F.split(F.substr(marked, F.lit(3)), "\n\n"), lambda p: F.concat(F.lit("\n"), p))
 
 
 def word_runs(text: Column, longest: int = 3) -> Column:
@@ -152,14 +183,20 @@ class LicenceModel:
 
 def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """One row per line with a licence word: the id, ``line_no`` from 0, ``licence`` (a family
-    or "unknown"), ``probability`` of the likeliest family, and the ``line``.
+    """One row per paragraph with a licence word: the id, ``line_no`` (from 0) of the first line
+    with such a word, ``licence`` (a family or "unknown"), ``probability`` of the likeliest
+    family, and the paragraph as one ``line``.
 
     Null and empty texts give no rows; repeated rows give repeated results.
     """
-    lines = docs.filter(F.col(text_column).rlike(ANCHORS)).select(
-        F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
-    found = model.classify(lines.filter(F.col("line").rlike(ANCHORS)))
+    numbered = docs.filter(F.col(text_column).rlike(ANCHORS)).select(
+        F.col(id_column).alias("id"), F.explode(paragraphs(F.col(text_column))).alias("lines"))
+    # A paragraph whose only licence word is itself wrapped counts from its first line.
+    first = F.coalesce(*[F.nullif(F.regexp_extract("lines", rf"\n([0-9]+):{rest}", 1), F.lit(""))
+                         for rest in (rf"[^\n]*?(?:{ANCHORS})", "")])
+    joined = F.regexp_replace(F.regexp_replace("lines", r"^\n[0-9]+:", ""), r"\s*\n[0-9]+:", " ")
+    found = model.classify(numbered.select("id", first.cast("int").alias("line_no"), joined.alias("line"))
+                           .filter(F.col("line").rlike(ANCHORS)))
     own = _pairs(F.col("line"))
     shared = F.coalesce(*[
         F.when(F.col("family") == family, F.greatest(F.lit(0.0), *[

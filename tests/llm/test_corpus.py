@@ -275,8 +275,30 @@ def test_quality_statistics_match_definitions():
     assert quality.lines_of(text)[2] == 1 and len(words) == 14
 
 
+@pytest.fixture(scope="module")
+def licence_model(spark):
+    return licences.LicenceModel.fit(spark)
+
+
 def test_licence_notices(spark):
     texts = ["x\nReleased under the MIT License.", "the license of my car", "All rights reserved."]
     got = licences.scan_licences(frame(spark, texts), licences.LicenceModel.fit(spark))
     assert [(r.doc_id, r.line_no, r.licence) for r in got.orderBy("doc_id").collect()] == [
         (0, 1, "mit"), (1, 0, "unknown"), (2, 0, "all-rights-reserved")]
+
+
+def test_wrapped_licence_notices_are_read_whole(spark, licence_model):
+    header = ("This {} is free software: you can redistribute it and/or modify\n"
+              "it under the terms of the GNU {}General Public License as published by\n"
+              "the Free Software Foundation, either version 3 of the License, or\n"
+              "(at your option) any later version.")
+    lists = ("The programs in this folder are released under the MIT License\n"
+             "The texts in this folder are licensed under CC BY 4.0")
+    shared = ("This work is licensed under a Creative Commons\n"
+              "Attribution-NonCommercial 4.0 International License.")
+    texts = [header.format("program", ""), "Title\n\n# " + header.format("library", "Lesser ").replace("\n", "\n# "),
+             lists, shared]
+    got = licences.scan_licences(frame(spark, texts), licence_model).orderBy("doc_id", "line_no").collect()
+    assert [(r.doc_id, r.line_no, r.licence) for r in got] == [
+        (0, 0, "gpl"), (1, 2, "lgpl"), (2, 0, "mit"), (2, 1, "cc-by"), (3, 0, "cc-by-nc")]
+    assert got[0].line == texts[0].replace("\n", " ")
