@@ -1,6 +1,6 @@
 """Licence notices in texts, by family.
 
-Paragraphs that hold a word that licence notices use are classified by a logistic
+Paragraphs that hold a word or name that licence notices use are classified by a logistic
 regression over hashed runs of one to three words. It is trained on variations of known
 notices and, as its "unknown" class, on sentences that use the same words otherwise. A family
 is accepted from a probability at which held-out unknown sentences almost never reach it, and
@@ -79,8 +79,11 @@ OTHER_USES = [
     "The apache helicopter landed near the source of the river",
     "A license fee is due for every television",
 ]
-# Words of which every notice above has at least one.
-ANCHORS = r"(?i)\b(licen[cs]e[ds]?|permission|permitted|redistribut\w+|public domain|rights reserved)\b"
+# Words and names of which every licence notice has at least one. Names are told by their
+# capitals: "mit" is a German word.
+ANCHORS = (r"(?i:\b(?:re|sub|un)?licen[cs]\w*|\b(?:permission|permitted|redistribut\w+|copyleft)\b"
+           r"|\bpublic\s+domain\b|\brights\s+reserved\b|\bcreative\s+commons\b|\bunder\s+(?:the\s+)?MIT\b)"
+           r"|\b(?:[AL]?GPL|GNU\b|CC[ -](?:BY|0)|CC0|Apache\b|APACHE\b|MPL|Mozilla Public|BSD)")
 # Lengths of lines that may go on in the next one.
 WRAPPED_FROM, WRAPPED_TO = 40, 160
 # A notice often ends in the licence's name or version, without a full stop.

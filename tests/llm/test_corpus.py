@@ -302,3 +302,12 @@ def test_wrapped_licence_notices_are_read_whole(spark, licence_model):
     assert [(r.doc_id, r.line_no, r.licence) for r in got] == [
         (0, 0, "gpl"), (1, 2, "lgpl"), (2, 0, "mit"), (2, 1, "cc-by"), (3, 0, "cc-by-nc")]
     assert got[0].line == texts[0].replace("\n", " ")
+
+
+def test_notices_that_only_name_the_licence(spark, licence_model):
+    texts = ["Text is available under CC BY-SA 4.0.", "Distributed under the GNU GPL v3",
+             "You may use it under Apache 2.0.", "Available under the MPL", "BSD, 3 clauses", "CC0",
+             "Er kam MIT dem Auto."]
+    got = licences.scan_licences(frame(spark, texts), licence_model).orderBy("doc_id").collect()
+    assert [r.doc_id for r in got] == [0, 1, 2, 3, 4, 5]
+    assert [r.licence for r in got[:3]] == ["cc-by-sa", "gpl", "apache"]
