@@ -131,11 +131,14 @@ class Rewritten:
 def undisguise(text: str) -> Rewritten:
     """``text`` as it reads; the very same string if it holds no disguise."""
     out = Rewritten(text, range(len(text)), range(1, len(text) + 1))
-    out = out.replace(_LOOKALIKE, LOOKALIKES.__getitem__)
+    if not text.isascii():
+        out = out.replace(_LOOKALIKE, LOOKALIKES.__getitem__)
     out = out.replace(_SPELLED, lambda m: DIGIT_WORDS[m.rstrip(" -").lower()])
     out = out.replace(_PLUS, lambda m: "+")
-    out = out.replace(_AT, lambda m: "@")
-    return out.replace(_DOTS, lambda m: ".")
+    # Both patterns need a bracket or a spelled dot; looking for these first is much faster.
+    if " dot " in out.text.lower() or any(c in out.text for c in "[({<"):
+        out = out.replace(_AT, lambda m: "@").replace(_DOTS, lambda m: ".")
+    return out
 
 
 def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
