@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import (decontaminate, language, licences, near_duplicates, packing,
-                           personal_data, quality, repeated_lines, sharding, toxicity)
+                           personal_data, quality, repeated_lines, sharding, toxicity, word_trie)
 from cohortkit.llm.batches import limit_batches
 from cohortkit.llm.samples import id_remainder
 from cohortkit.sources.tables import table_path
@@ -107,3 +107,12 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.assign_shards(read(spark, root, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of each document, and the text they decode to, as checksums."""
+    docs, path = read(spark, root, "documents"), vocabulary_path()
+    ids = docs.select("doc_id", word_trie.encode_texts(path)("text").alias("ids"))
+    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(word_trie.decode_ids(path)("ids"), 256).alias("decoded_sha256"))
