@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import (decontaminate, language, licences, near_duplicates, packing,
-                           personal_data, quality, repeated_lines, sharding, toxicity, word_trie)
+                           personal_data, quality, ranked_search, repeated_lines, sharding, toxicity,
+                           word_trie)
 from cohortkit.llm.batches import limit_batches
 from cohortkit.llm.samples import id_remainder
 from cohortkit.sources.tables import table_path
@@ -116,3 +117,8 @@ def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
     return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(word_trie.decode_ids(path)("ids"), 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by shared terms."""
+    return ranked_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
