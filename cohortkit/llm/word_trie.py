@@ -18,28 +18,29 @@ import os
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 from math import inf
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.llm.tokens import SPLIT, _byte_of_char
+from cohortkit.llm.tokens import _byte_of_char
 
 #: Texts are split, and their new words encoded, in groups of about so many characters.
 GROUP_CHARS = 1 << 20
 #: Encoded words that a task remembers before it starts anew, keeping those that it meets again.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 800_000
 #: Longer words stay out of the trie and are encoded on their own.
 TRIE_BYTES = 1_000
 #: Answers about pairs of tokens that a task remembers before it starts anew.
 KEPT_PAIRS = 1_000_000
 
-# Characters on which the fast splitter and the library agree: ASCII, Latin letters and
-# common punctuation.
-_PLAIN = re.compile("[\t\n\r -~¡-ɏ‐-‧€]*")
+# ASCII, Latin letters and common punctuation, without raised digits and fractions. On these
+# the standard library's patterns split texts as the vocabulary's own rule does.
+_PLAIN = re.compile("[\t\n\r -~¡-±´-¸º»¿-ɏ‐-‧€]*")
+_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 # No word reaches across a single blank between two visible characters.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 _END = 256
@@ -76,7 +77,6 @@ class Vocabulary:
         self.bytes_of |= {i: content.encode() for content, i in added.items()}
         self._added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
                                  + ")") if added else None
-        self._split = regex.compile(SPLIT).findall
         self._library = Tokenizer.from_file(path).pre_tokenizer
         self._added_words = {content: np.uint32(i).tobytes() for content, i in added.items()}
         self._known, self._old = dict(self._added_words), {}
@@ -142,6 +142,7 @@ class Vocabulary:
                 if child in token_at:
                     self._shorter[token_at[child]] = shorter
                 queue.append(child)
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(max(self.bytes_of) + 1)]
         self._length = [len(self.bytes_of.get(i, b"")) for i in range(max(self.bytes_of) + 1)]
 
     def _step(self, state: int, byte: int) -> int:
@@ -177,9 +178,10 @@ class Vocabulary:
         """The ids of the longest prefix passed."""
         found, end = [], len(last) - 1
         while end:
-            found.append(last[end])
-            end -= self._length[last[end]]
-        return np.array(found[::-1], "<u4").tobytes()
+            token = last[end]
+            found.append(self._id_bytes[token])
+            end -= self._length[token]
+        return b"".join(found[::-1])
 
     def _encode_words(self, words: Iterable[str]) -> None:
         """Encode distinct words, depth first along their trie."""
@@ -206,7 +208,7 @@ class Vocabulary:
 
     def _words(self, text: str) -> list[str]:
         if _PLAIN.fullmatch(text):
-            return self._split(text)
+            return _WORDS.findall(text)
         return [text[a:b] for _, (a, b) in self._library.pre_tokenize_str(text)]
 
     def _split_text(self, text: str) -> list[str]:
@@ -222,10 +224,10 @@ class Vocabulary:
         size = 0
 
         def close() -> None:
-            distinct = set().union(*(words for _, words in group))
             if len(self._known) > KEPT_WORDS:
                 self._old, self._known = self._known, dict(self._added_words)
-            unseen = distinct - self._known.keys()
+            unseen = set(filterfalse(self._known.__contains__,
+                                     chain.from_iterable(words for _, words in group)))
             again = unseen & self._old.keys()
             self._known.update((word, self._old[word]) for word in again)
             self._encode_words(unseen - again)
