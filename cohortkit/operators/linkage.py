@@ -5,17 +5,20 @@ number). It is deduplicated, profiled, checked for ids that point at several
 partners, linked to persons through the concordance and the welfare number table,
 and the trustworthy links are kept with a quality label.
 
-Null ids never join; rows with a null key are salted so that they do not all land in
-one partition of a join.
+Null ids never join: rows are joined once per id that they hold, and what was found is
+gathered again by row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions import flag
 from cohortkit.sources.sinks import checkpointed
 
 ID_COLUMNS = ("health_id", "welfare_id", "welfare_nbr")
@@ -86,48 +89,31 @@ def id_completeness(dedup: DataFrame) -> DataFrame:
         for i, (label, _) in enumerate(COMPLETENESS_PATTERNS)])))
 
 
-def _partner_counts(dedup: DataFrame, column: str) -> DataFrame:
-    """Per non-NULL value of ``column``: distinct non-NULL values of each other id."""
-    others = [c for c in ID_COLUMNS if c != column]
-    return (dedup.filter(F.col(column).isNotNull()).groupBy(column)
-                 .agg(*[F.count_distinct(o).alias(f"{SHORT[column]}_to_{SHORT[o]}")
-                        for o in others]))
+def _by_id(rows: DataFrame) -> DataFrame:
+    """One row per id that a roster row holds: the whole row as ``row``, the id's column and
+    its value."""
+    ids = F.array(*[F.struct(F.lit(c).alias("id_column"), F.col(c).alias("id_value"))
+                    for c in ID_COLUMNS])
+    return rows.select(F.struct(*rows.columns).alias("row"),
+                       F.inline(F.filter(ids, lambda i: i["id_value"].isNotNull())))
+
+
+def _others(column: str) -> list[str]:
+    return [c for c in ID_COLUMNS if c != column]
+
+
+def _partner_counts(held: DataFrame) -> DataFrame:
+    """Per id: how many values of the first and of the second other id column it occurs with."""
+    def other(i: int) -> Column:
+        return F.coalesce(*[F.when(F.col("id_column") == c, F.col(f"row.{_others(c)[i]}"))
+                            for c in ID_COLUMNS])
+    return held.groupBy("id_column", "id_value").agg(
+        F.count_distinct(other(0)).alias("n_first"), F.count_distinct(other(1)).alias("n_second"))
 
 
 def id_conflicts(dedup: DataFrame) -> DataFrame:
     """Ids paired with more than one value of another id column."""
-    parts = []
-    for column in ID_COLUMNS:
-        others = [c for c in ID_COLUMNS if c != column]
-        first, second = [f"{SHORT[column]}_to_{SHORT[o]}" for o in others]
-        counts = _partner_counts(dedup, column)
-        parts.append(counts.filter((F.col(first) > 1) | (F.col(second) > 1)).select(
-            F.lit(column).alias("id_column"), F.col(column).alias("id_value"),
-            F.col(first).alias("n_first"), F.col(second).alias("n_second")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-NULL_KEY_SPREAD = 64
-
-
-def _left_join_present(df: DataFrame, right: DataFrame, key: str,
-                       added: Sequence[str], spread: int = NULL_KEY_SPREAD) -> DataFrame:
-    """Left join on ``key``; rows with a NULL key match nothing and get NULL in ``added``.
-
-    NULL keys would all hash to one partition, so those rows carry a salt spreading
-    them over ``spread`` partitions; rows with a key carry salt 0, as does every row
-    of ``right`` (which has no NULL keys). The join key is (key null-safe, salt).
-    """
-    salt = (F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
-             .otherwise(F.lit(0)).cast("int"))
-    left = df.withColumn("_salt", salt)
-    right = (right.filter(F.col(key).isNotNull())
-                  .select(F.col(key).alias("_rkey"), *added, F.lit(0).alias("_rsalt")))
-    cond = left[key].eqNullSafe(right["_rkey"]) & (left["_salt"] == right["_rsalt"])
-    return left.join(right, cond, "left").select(*df.columns, *added)
+    return _partner_counts(_by_id(dedup)).filter((F.col("n_first") > 1) | (F.col("n_second") > 1))
 
 
 def _left_join_in_parts(df: DataFrame, right: DataFrame, key: str,
@@ -155,16 +141,16 @@ def _left_join_in_parts(df: DataFrame, right: DataFrame, key: str,
 def conflict_flags(dedup: DataFrame) -> DataFrame:
     """Each deduplicated row with the six partner counts of its ids (0 for a NULL id)
     and ``bad_id_flag`` = 1 when any count is 2 or more."""
-    out = dedup
-    for column in ID_COLUMNS:
-        counts = _partner_counts(dedup, column)
-        added = [c for c in counts.columns if c != column]
-        out = _left_join_present(out, counts, column, added)
-    counts = [F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in PARTNER_COLUMNS]
-    out = out.select(*ROSTER_COLUMNS, *counts)
-    return out.withColumn("bad_id_flag",
-                          F.when(F.greatest(*[F.col(c) for c in PARTNER_COLUMNS]) >= 2, F.lit(1))
-                          .otherwise(F.lit(0)))
+    held = _by_id(dedup.select(*ROSTER_COLUMNS))
+    found = held.join(_partner_counts(held), ["id_column", "id_value"]).drop("id_value")
+    # Every row once more, so that those without any id stay.
+    every = dedup.select(F.struct(*ROSTER_COLUMNS).alias("row"))
+    counts = {f"{SHORT[c]}_to_{SHORT[other]}": F.max(F.when(F.col("id_column") == c, F.col(n)))
+              for c in ID_COLUMNS for other, n in zip(_others(c), ("n_first", "n_second"))}
+    flagged = found.unionByName(every, allowMissingColumns=True).groupBy("row").agg(
+        *[F.coalesce(counts[c], F.lit(0)).cast("int").alias(c) for c in PARTNER_COLUMNS])
+    return flagged.select("row.*", *PARTNER_COLUMNS, flag(
+        F.greatest(*[F.col(c) for c in PARTNER_COLUMNS]) >= 2).alias("bad_id_flag"))
 
 
 def resolve_links(flagged: DataFrame, concordance: DataFrame,
@@ -211,17 +197,41 @@ def link_quality_summary(resolved: DataFrame) -> DataFrame:
     return resolved.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
-def accepted_rows(resolved: DataFrame) -> DataFrame:
-    """Resolved rows naming exactly one person that are unflagged or linked on all
-    three ids, with that person as ``person_id``; every resolved column is kept."""
-    keep = (F.col("n_distinct_persons") == 1) & (
-        (F.col("bad_id_flag") == 0)
-        | ((F.col("n_failures_to_link") == 0) & (F.col("n_agency_ids") == 3)))
-    return resolved.filter(keep).withColumn(
-        "person_id", F.coalesce("person_health", "person_welfare", "person_nbr"))
-
+def accepted_rows(flagged: DataFrame, concordance: DataFrame,
+                  welfare_numbers: DataFrame) -> DataFrame:
+    """The rows of :func:`resolve_links` that name exactly one person and are unflagged or
+    linked on all three ids, with that person as ``person_id``.
 
-def accept_links(resolved: DataFrame) -> DataFrame:
+    Only a person found through every id of a row that links at all can be its only one, so
+    persons are counted per row and id, and ids held by very many persons never meet in all
+    their combinations. A person held several times gives as many rows as there.
+    """
+    def held(table: DataFrame, *columns: str) -> DataFrame:
+        ids = [F.struct(F.lit(c).alias("id_column"), F.col(c).alias("id_value")) for c in columns]
+        return table.select("person_id", F.inline(F.array(*ids)))
+
+    crosswalk = held(concordance, "health_id", "welfare_id").unionByName(
+        held(welfare_numbers, "welfare_nbr")).filter(
+            F.col("id_value").isNotNull() & F.col("person_id").isNotNull())
+    found = (_by_id(flagged).join(crosswalk, ["id_column", "id_value"]).groupBy("row", "person_id")
+             .agg(*[F.count(F.when(F.col("id_column") == c, 1)).alias(c) for c in ID_COLUMNS]))
+    links = found.groupBy("row").agg(*[(F.max(c) > 0).alias(f"by_{c}") for c in ID_COLUMNS])
+    agreed = found.join(links, "row").filter(reduce(
+        and_, [(F.col(c) > 0) == F.col(f"by_{c}") for c in ID_COLUMNS]))
+    present = reduce(add, [flag(F.col(f"row.{c}").isNotNull()) for c in ID_COLUMNS])
+    linked = reduce(add, [flag(F.col(f"by_{c}")) for c in ID_COLUMNS])
+    copies = reduce(mul, [F.greatest(F.col(c), F.lit(1)) for c in ID_COLUMNS]).cast("int")
+    kept = agreed.filter((F.col("row.bad_id_flag") == 0) | (linked == len(ID_COLUMNS)))
+    return kept.select(
+        "row.*", *[F.when(F.col(f"by_{c}"), F.col("person_id")).alias(f"person_{SHORT[c]}")
+                   for c in ID_COLUMNS],
+        present.alias("n_agency_ids"), (present - linked).alias("n_failures_to_link"),
+        linked.alias("n_linked_ids"), F.lit(1).alias("n_distinct_persons"), "person_id",
+        F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
+
+
+def accept_links(flagged: DataFrame, concordance: DataFrame,
+                 welfare_numbers: DataFrame) -> DataFrame:
     """Accepted rows (see :func:`accepted_rows`) with a text label of the link quality.
     Kept rows are not deduplicated."""
     label = F.concat(
@@ -230,7 +240,8 @@ def accept_links(resolved: DataFrame) -> DataFrame:
          .otherwise(F.lit("one or more failures to link - ")),
         F.lit("all person ids agree"),
         F.when(F.col("bad_id_flag") == 1, F.lit(" - id duplicated elsewhere")).otherwise(F.lit("")))
-    return accepted_rows(resolved).select("person_id", label.alias("match_quality"))
+    return accepted_rows(flagged, concordance, welfare_numbers).select(
+        "person_id", label.alias("match_quality"))
 
 
 def attach_person(roster: DataFrame, concordance: DataFrame, key: str = "health_id") -> DataFrame:

@@ -12,7 +12,6 @@ from cohortkit import presets as P
 from cohortkit.operators import attainment as A
 from cohortkit.operators import cohort as C
 from cohortkit.operators import coverage as V
-from cohortkit.operators import linkage as K
 from cohortkit.plans import attainment, cohort, disability, linkage
 from cohortkit.plans.common import default_output, inputs
 from cohortkit.sources import checkpointed, replace_table
@@ -95,8 +94,7 @@ def cohort_residence_funnel(spark: SparkSession, root: str,
 def roster_branch_capture(spark: SparkSession, root: str) -> DataFrame:
     """How many linked roster persons each service branch has and how many of them the
     cohort found, to see whether capture differs by branch."""
-    accepted = K.accepted_rows(linkage.roster_link_resolve(spark, root))
-    return V.branch_capture(accepted, cohort.cohort_frame(spark, root))
+    return V.branch_capture(linkage.accepted_roster(spark, root), cohort.cohort_frame(spark, root))
 
 
 SIGNALS = (tuple(c for c, tag, _ in C.ALL_SOURCE_FLAGS if tag)

@@ -57,7 +57,14 @@ def link_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_accept(spark: SparkSession, root: str) -> DataFrame:
-    return K.accept_links(roster_link_resolve(spark, root))
+    t = inputs(spark, root)
+    return K.accept_links(roster_conflict_flags(spark, root), t.concordance, t.welfare_numbers)
+
+
+def accepted_roster(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted links with everything that is known of their roster rows."""
+    t = inputs(spark, root)
+    return K.accepted_rows(roster_conflict_flags(spark, root), t.concordance, t.welfare_numbers)
 
 
 def crosswalk_attach(spark: SparkSession, root: str) -> DataFrame:
@@ -81,8 +88,8 @@ DIAGNOSTICS = ("duplicate_audit", "id_completeness", "crosswalk_agreement",
 def build_roster_links(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """End-to-end linkage of the service roster.
 
-    Inputs are checked against their declared schemas first. The deduplicated roster
-    and the resolved links are written once and reused by every diagnostic, which is
+    Inputs are checked against their declared schemas first. The deduplicated roster,
+    its flags and the resolved links are written once and reused by every diagnostic, which is
     written under ``out_dir/diagnostics``; the accepted links go to
     ``out_dir/accepted_links``, replacing the previous version. Returns the stored
     accepted links.
@@ -92,8 +99,11 @@ def build_roster_links(spark: SparkSession, root: str, out_dir: str) -> DataFram
     dedup_path = os.path.join(out_dir, "deduplicated_roster")
     replace_table(K.dedupe_roster(roster), dedup_path)
     dedup = spark.read.parquet(dedup_path)
+    flagged_path = os.path.join(out_dir, "flagged_roster")
+    replace_table(K.conflict_flags(dedup), flagged_path)
+    flagged = spark.read.parquet(flagged_path)
     resolved_path = os.path.join(out_dir, "resolved_links")
-    replace_table(K.resolve_links(K.conflict_flags(dedup), concordance, welfare), resolved_path)
+    replace_table(K.resolve_links(flagged, concordance, welfare), resolved_path)
     resolved = spark.read.parquet(resolved_path)
     checks = {
         "duplicate_audit": K.duplicate_audit(roster),
@@ -105,7 +115,7 @@ def build_roster_links(spark: SparkSession, root: str, out_dir: str) -> DataFram
     for name, df in checks.items():
         replace_table(df.coalesce(1), os.path.join(out_dir, "diagnostics", name))
     accepted_path = os.path.join(out_dir, "accepted_links")
-    replace_table(K.accept_links(resolved), accepted_path)
+    replace_table(K.accept_links(flagged, concordance, welfare), accepted_path)
     return spark.read.parquet(accepted_path)
 
 

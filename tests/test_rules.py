@@ -317,7 +317,7 @@ def test_link_acceptance_rules(spark):
                                         (4, 104, 204), (5, 105, 205), (6, 999, 999)])
     welfare = frame(spark, "welfare_numbers", [(1, 201, 301), (3, 203, 303), (7, 205, 305)])
     resolved = K.resolve_links(flagged, conc, welfare)
-    got = {r.person_id: r.match_quality for r in K.accept_links(resolved).collect()}
+    got = {r.person_id: r.match_quality for r in K.accept_links(flagged, conc, welfare).collect()}
     assert got == {1: "3 agency ids - all linked - all person ids agree",
                    2: "2 agency ids - one or more failures to link - all person ids agree",
                    3: "3 agency ids - all linked - all person ids agree - id duplicated elsewhere"}
@@ -327,6 +327,40 @@ def test_link_acceptance_rules(spark):
     assert all(a == f + n for a, f, n, _ in counts.values())
 
 
+def test_accepted_rows_are_those_of_the_product_with_one_person(spark):
+    import random
+    rng = random.Random(3)
+    ids = [None, *range(1, 9)]
+    # Made-up crosswalks in which ids are held by several persons and rows are repeated.
+    conc = frame(spark, "concordance", [(rng.randrange(1, 7), rng.choice(ids), rng.choice(ids))
+                                        for _ in range(40)])
+    welfare = frame(spark, "welfare_numbers", [(rng.randrange(1, 7), 1, rng.choice(ids[1:]))
+                                               for _ in range(15)])
+    roster = frame(spark, "service_roster", [tuple(rng.choice(ids) for _ in range(3))
+                                             for _ in range(150)])
+    flagged = K.conflict_flags(K.dedupe_roster(roster)).withColumn(
+        "bad_id_flag", F.col("bad_id_flag") * (F.coalesce("health_id", F.lit(0)) % 2).cast("int"))
+    product = K.resolve_links(flagged, conc, welfare).filter(
+        (F.col("n_distinct_persons") == 1) & ((F.col("bad_id_flag") == 0) | (
+            (F.col("n_failures_to_link") == 0) & (F.col("n_agency_ids") == 3))))
+    accepted = K.accepted_rows(flagged, conc, welfare)
+    assert accepted.columns == [*product.columns, "person_id"]
+    found = Counter(map(tuple, accepted.drop("person_id").collect()))
+    assert found == Counter(map(tuple, product.collect())) and max(found.values()) > 1
+    assert accepted.filter(F.coalesce("person_health", "person_welfare", "person_nbr")
+                           != F.col("person_id")).count() == 0
+
+
+def test_ids_held_by_thousands_of_persons_on_every_route(spark):
+    people = range(1, 5_001)
+    conc = frame(spark, "concordance", [(p, 1, 1) for p in people])
+    welfare = frame(spark, "welfare_numbers", [(p, 1, 1) for p in people if p > 2_000])
+    flagged = K.conflict_flags(frame(spark, "service_roster", [(1, 1, 1), (None, None, None)]))
+    # All combinations of these persons would be 75 billion rows.
+    links = K.accept_links(flagged, conc, welfare)
+    assert sorted(r.person_id for r in links.collect()) == list(range(2_001, 5_001))
+
+
 def test_conflict_flags_count_partners_and_ignore_null_ids(spark):
     roster = frame(spark, "service_roster", [(1, 10, 100), (2, 10, None), (None, None, 100),
                                              (None, None, None)])
