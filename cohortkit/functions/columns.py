@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +40,14 @@ def in_codes(c: str | Column, codes: Iterable[str]) -> Column:
     return code(c).isin(list(codes))
 
 
+def begins_with(c: str | Column, codes: Iterable[str]) -> Column:
+    """True when the stored code starts with one of ``codes``.
+
+    Wider than :func:`in_codes`, but a scan can apply it: trimmed codes can't be pushed down.
+    """
+    return reduce(or_, [col(c).startswith(x) for x in codes])
+
+
 def flag(cond: Column) -> Column:
     """1 when ``cond`` is true, else 0 (NULL conditions give 0)."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))

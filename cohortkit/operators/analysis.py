@@ -70,6 +70,12 @@ def analysis_dataset(people: DataFrame, residence: DataFrame, cohort: DataFrame,
         *OUTCOMES)
 
 
+def _known_levels(dataset: DataFrame, outcomes: Sequence[str], *keys: str | Column) -> DataFrame:
+    """One row per known ``outcome`` with its ``level``."""
+    levels = [F.struct(F.lit(o).alias("outcome"), F.col(o).alias("level")) for o in outcomes]
+    return dataset.select(*keys, F.inline(F.array(*levels))).filter(F.col("level").isNotNull())
+
+
 def group_comparison(dataset: DataFrame, outcomes: Sequence[str] = OUTCOMES,
                      older_from: int = P.OLDER_FROM) -> DataFrame:
     """How each outcome's levels are distributed in each year, status and age group.
@@ -78,11 +84,32 @@ def group_comparison(dataset: DataFrame, outcomes: Sequence[str] = OUTCOMES,
     people outside the cohort (NULL status) are a group of their own.
     """
     age_group = F.when(F.col("age") < older_from, f"under {older_from}").otherwise(f"{older_from}+")
-    known = (dataset.filter(F.col("age").isNotNull())
-             .select("year", "status", age_group.alias("age_group"), F.inline(F.array(*[
-                 F.struct(F.lit(o).alias("outcome"), F.col(o).alias("level")) for o in outcomes])))
-             .filter(F.col("level").isNotNull()))
+    known = _known_levels(dataset.filter(F.col("age").isNotNull()), outcomes, "year", "status",
+                          age_group.alias("age_group"))
     group = ["year", "status", "age_group", "outcome"]
     counts = known.groupBy(*group, "level").agg(F.count("*").alias("n_people"))
     return counts.withColumn(
         "share", F.col("n_people") / F.sum("n_people").over(Window.partitionBy(*group)))
+
+
+def adjusted_comparison(dataset: DataFrame, outcomes: Sequence[str] = OUTCOMES) -> DataFrame:
+    """Former members per level of each outcome, and how many there would be if each had the
+    levels of their peers: people outside the cohort of the same year, age and sex.
+
+    Members without a known outcome or without peers are left out. People are counted per
+    year, age, sex and level first, so everything after that is small at any size.
+    """
+    group = ["year", "age", "sex_code", "outcome"]
+    known = _known_levels(
+        dataset.filter(F.col("age").isNotNull() & F.col("sex_code").isNotNull()
+                       & (F.col("status").isNull() | (F.col("status") == 1))),
+        outcomes, "year", "age", "sex_code", "status")
+    cells = known.groupBy(*group, "level").agg(F.count("status").alias("members"),
+                                               F.count_if(F.col("status").isNull()).alias("peers"))
+    all_levels = Window.partitionBy(*group)
+    shared = cells.select("*", F.sum("members").over(all_levels).alias("all_members"),
+                          F.sum("peers").over(all_levels).alias("all_peers")).filter(
+                              (F.col("all_members") > 0) & (F.col("all_peers") > 0))
+    return shared.groupBy("year", "outcome", "level").agg(
+        F.sum("members").alias("n_people"),
+        F.sum(F.col("all_members") * F.col("peers") / F.col("all_peers")).alias("n_expected"))

@@ -123,7 +123,10 @@ def first_identification(evidence: DataFrame, ledger: DataFrame, spans: DataFram
         F.coalesce(F.min_by("source", "start_date"), F.min("source")).alias("source"))
 
 
-def population(evidence: DataFrame, spans: DataFrame, benefits: DataFrame) -> DataFrame:
-    """Everyone with evidence, a qualifying payroll payment or a service benefit."""
-    return (evidence.select("person_id").unionByName(spans.select("person_id"))
-                    .unionByName(benefits.select("person_id")).distinct())
+def population(evidence: DataFrame, ledger: DataFrame, payroll: DataFrame,
+               employer: int = P.DEFENCE_EMPLOYER, min_amount: Decimal = P.MIN_PAYMENT) -> DataFrame:
+    """Everyone with evidence, a service benefit or a qualifying payroll return. Person ids
+    are taken from the raw rows, so one shuffle of ids finds them."""
+    return (evidence.select("person_id").unionByName(ledger.select("person_id"))
+            .unionByName(qualifying_payroll(payroll, employer, min_amount).select("person_id"))
+            .distinct())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit import presets as P
-from cohortkit.functions import (code, first_of_month, flag, in_codes, last_of_month, text_key)
+from cohortkit.functions import (begins_with, code, first_of_month, flag, in_codes, last_of_month, text_key)
 
 EVIDENCE_COLUMNS = ("person_id", "source", "occ_code", "ind_code", "start_date", "end_date",
                     "occ_service", "ind_defence", "ex_service")
@@ -55,8 +55,8 @@ def coded_evidence(survey: DataFrame, occupations: Sequence[str] = P.DEFENCE_OCC
     """Census and social survey rows whose occupation (or, for censuses, industry) code
     is a defence code, flagged separately by criterion."""
     keep, cols = _coded_rule(occupations, industry)
-    # The plain filter reaches the scan; the rule's trimmed codes can't.
-    wanted = F.col("collection").isin(*P.SURVEY_SOURCE_TAGS)
+    wanted = F.col("collection").isin("CEN2013", "CEN2018", "GSS") & (
+        begins_with("occupation_code", occupations) | begins_with("industry_code", [industry]))
     return survey.filter(wanted).filter(keep).select(*[cols[c].alias(c) for c in EVIDENCE_COLUMNS])
 
 
@@ -108,7 +108,10 @@ def era_evidence(survey: DataFrame, occupations: Sequence[str] = P.DEFENCE_OCCUP
     """
     keep, cols = _era_rule(occupations, industry, old_occupation, old_industry, old_until,
                            six_digit_from)
-    return survey.filter(keep).select(*[cols[c].alias(c) for c in ERA_COLUMNS])
+    wanted = (begins_with("occupation_code", occupations) | begins_with("industry_code", [industry])
+              | begins_with("occupation_code_old", [old_occupation])
+              | begins_with("industry_code_old", [old_industry]))
+    return survey.filter(wanted).filter(keep).select(*[cols[c].alias(c) for c in ERA_COLUMNS])
 
 
 def survey_evidence(survey: DataFrame) -> DataFrame:
@@ -120,7 +123,11 @@ def survey_evidence(survey: DataFrame) -> DataFrame:
                               P.HLFS_OLD_INDUSTRY, P.HLFS_OLD_STANDARD_END,
                               P.HLFS_SIX_DIGIT_FROM)
     is_hlfs = F.col("collection") == "HLFS"
-    return survey.filter(coded_keep | era_keep).select(*[
+    wanted = (begins_with("occupation_code", P.DEFENCE_OCCUPATIONS)
+              | begins_with("industry_code", [P.DEFENCE_INDUSTRY])
+              | begins_with("occupation_code_old", [P.HLFS_OLD_OCCUPATION])
+              | begins_with("industry_code_old", [P.HLFS_OLD_INDUSTRY]))
+    return survey.filter(wanted).filter(coded_keep | era_keep).select(*[
         F.when(is_hlfs, era[c]).otherwise(coded[c]).alias(c) for c in EVIDENCE_COLUMNS])
 
 
@@ -149,18 +156,21 @@ def registration_roles(regs: DataFrame) -> DataFrame:
                 .select(*ROLE_COLUMNS))
 
 
-def service_lookup(lookup: DataFrame) -> DataFrame:
-    """Service-related lookup rows keyed for matching free text."""
-    return (lookup.filter(F.col("service_related") == 1)
-                  .select(text_key("occ_text_raw").alias("text_key"), "ex_service"))
+def service_lookup(lookup: DataFrame, exact: bool = False) -> DataFrame:
+    """Service-related lookup rows keyed for matching free text, or keyed by the text itself
+    if ``exact``."""
+    key = F.col("occ_text_raw") if exact else text_key("occ_text_raw")
+    return lookup.filter(F.col("service_related") == 1).select(key.alias("text_key"), "ex_service")
 
 
 def text_evidence(roles: DataFrame, lookup: DataFrame,
-                  tags: Mapping[str, str] = P.REGISTRATION_SOURCE_TAGS) -> DataFrame:
-    """Registration roles whose occupation text matches a service-related lookup entry,
-    ignoring letter case and trailing blanks, as evidence rows."""
-    keyed = service_lookup(lookup)
-    matched = roles.join(keyed, text_key("occupation_text") == keyed["text_key"])
+                  tags: Mapping[str, str] = P.REGISTRATION_SOURCE_TAGS,
+                  exact: bool = False) -> DataFrame:
+    """Registration roles whose occupation text matches a service-related lookup entry, as
+    evidence rows. Letter case and trailing blanks are ignored unless ``exact``."""
+    keyed = service_lookup(lookup, exact)
+    key = F.col("occupation_text") if exact else text_key("occupation_text")
+    matched = roles.join(keyed, key == keyed["text_key"])
     return matched.select(
         "person_id", _tag("reg_kind", tags).alias("source"),
         F.col("occupation_text").alias("occ_code"), F.lit(None).cast("string").alias("ind_code"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import cohort as C
 from cohortkit.operators import evidence as E
 from cohortkit.operators import lookups as L
+from cohortkit.operators import occupation_texts as X
 from cohortkit.operators import payments as M
 from cohortkit.plans.common import default_output, inputs
 from cohortkit.sources import Inputs, read_table, replace_table
@@ -63,6 +64,24 @@ def uncoded_occupation_texts(spark: SparkSession, root: str) -> DataFrame:
     return E.uncoded_texts(E.registration_roles(t.registrations), t.occupation_lookup)
 
 
+def occupation_text_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For texts on registrations and hospital stays that the lookup lacks: its closest entries."""
+    t = inputs(spark, root)
+    texts = E.registration_roles(t.registrations).select("person_id", "occupation_text").unionByName(
+        _stated_occupations(spark, root, "hospital").select("person_id", "occupation_text"))
+    return X.text_suggestions(texts, t.occupation_lookup)
+
+
+def text_match_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """People found through registrations if occupation texts had to equal the lookup exactly."""
+    t = inputs(spark, root)
+    evidence = E.text_evidence(E.registration_roles(t.registrations), t.occupation_lookup)
+    others = (E.survey_evidence(t.survey_returns).select("person_id")
+              .unionByName(M.benefit_ledger(t.benefit_payments).select("person_id"))
+              .unionByName(M.qualifying_payroll(t.payroll_returns).select("person_id")))
+    return X.text_match_sensitivity(evidence, t.occupation_lookup, others)
+
+
 def text_versus_code_overlap(spark: SparkSession, root: str) -> DataFrame:
     return E.text_versus_code(evidence_stack(spark, root))
 
@@ -142,10 +161,8 @@ def all_source_parts(spark: SparkSession, root: str) -> CohortParts:
 
 
 def population_union(spark: SparkSession, root: str) -> DataFrame:
-    t = inputs(spark, root)
-    p = cohort_parts(t)
-    return C.population(p.evidence, M.employment_span(t.payroll_returns),
-                        M.benefit_summary(p.ledger))
+    p = cohort_parts(inputs(spark, root))
+    return C.population(p.evidence, p.ledger, p.payroll)
 
 
 def cohort_benefit_timeline(spark: SparkSession, root: str) -> DataFrame:

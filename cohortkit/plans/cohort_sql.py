@@ -335,3 +335,22 @@ SELECT c.* REPLACE (
        a.occ_acc, a.occ_immig, a.occ_journey, a.occ_hospital
 FROM c FULL JOIN a ON a.person_id = c.person_id
 """
+
+TEXT_MATCH_SENSITIVITY_SQL = f"""
+WITH found AS (
+  SELECT e.person_id, e.source, EXISTS (
+    SELECT 1 FROM occupation_lookup l WHERE l.service_related = 1 AND l.occ_text_raw = e.occ_code
+  ) AS exact
+  FROM ({REGISTRATION_TEXT_EVIDENCE_SQL}) e
+), kept AS (
+  SELECT person_id FROM found WHERE exact
+  UNION SELECT person_id FROM ({EVIDENCE_STACK_SQL}) WHERE source NOT IN ('BIR', 'MAR', 'CIV', 'DEA')
+  UNION SELECT person_id FROM ({EMPLOYMENT_SPAN_SQL})
+  UNION SELECT person_id FROM ({BENEFIT_SUMMARY_SQL})
+)
+SELECT s.source, count(DISTINCT f.person_id) AS n_people,
+       count(DISTINCT f.person_id) FILTER (f.exact) AS n_exact,
+       count(DISTINCT f.person_id) FILTER (f.person_id NOT IN (SELECT person_id FROM kept)) AS n_lost
+FROM (VALUES ('BIR'), ('MAR'), ('CIV'), ('DEA')) s(source) LEFT JOIN found f ON f.source = s.source
+GROUP BY s.source
+"""

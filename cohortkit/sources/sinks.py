@@ -69,8 +69,12 @@ def write_clustered(df: DataFrame, path: str, key: str, buckets: int,
 
 def write_split(df: DataFrame, path: str, column: str) -> None:
     """Store ``df`` split into one folder per value of ``column``; readers of one value
-    touch only its folder."""
-    replace_table(df, path, partition_by=[column])
+    touch only its folder.
+
+    Rows are dealt by ``column`` first. Adaptive execution cuts values with many rows into
+    parts of even size, so the number of files follows the data and not the number of tasks.
+    """
+    replace_table(df.hint("rebalance", column), path, partition_by=[column])
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

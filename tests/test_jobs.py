@@ -323,10 +323,15 @@ def test_plans_stay_in_the_jvm_without_cartesian_products_or_global_windows(spar
         assert bad not in plan
 
 
-def test_scans_read_only_needed_columns_and_push_filters(spark):
+def test_scans_read_only_needed_columns_and_push_filters(spark, monkeypatch):
     root = data_root("sf0.001")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2_000)  # else the plan's text is cut
     plan = _plan(E.coded_evidence(read_table(spark, root, "survey_returns")))
-    assert "In(collection, [CEN2013,CEN2018,GSS,HLFS])" in plan and "dffcl_hearing" not in plan
+    assert "In(collection, [CEN2013,CEN2018,GSS])" in plan and "dffcl_hearing" not in plan
+    assert "StringStartsWith(occupation_code,441111)" in plan
+    stack = _plan(cohort.evidence_stack(spark, root))
+    assert "StringStartsWith(industry_code,O760000)" in stack
+    assert "StringStartsWith(occupation_code_old,011)" in stack
     ledger = _plan(cohort.benefit_ledger(spark, root))
     assert "StringStartsWith(serv_code,181)" in ledger
     spans = _plan(cohort.employment_span(spark, root))
@@ -518,3 +523,17 @@ def test_parquet_lookup_and_split_views(spark, scratch):
     assert {v: spark.table(n).count() for v, n in names.items()} == {"a": 2, "b": 1, "c": 0}
     drop_views(spark, names.values())
     assert not spark.catalog.tableExists("v_a")
+
+
+def test_split_writes_make_files_by_data_and_not_by_task(spark, scratch):
+    from cohortkit.sources.sinks import write_split
+    df = spark.range(0, 5_000, numPartitions=40).selectExpr("id", "id % 5 AS part")
+    write_split(df, scratch + "/split", "part")
+    files = [f for _, _, names in os.walk(scratch + "/split") for f in names if f.endswith(".parquet")]
+    assert len(files) == 5 and rows_of(spark.read.parquet(scratch + "/split").select("id")) == rows_of(
+        df.select("id"))
+
+
+def test_population_takes_one_shuffle(spark):
+    plan = _plan(cohort.population_union(spark, data_root("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(person_id") == 1

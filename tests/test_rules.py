@@ -479,3 +479,14 @@ def test_a_person_with_a_third_of_all_observations(spark):
                                                           "event_date"])).collect()}
     newest = max(day for p, _, day, _, _ in rows if p == 1)
     assert latest[1] == (newest, min(s for p, s, day, _, _ in rows if p == 1 and day == newest))
+
+
+def test_texts_match_exactly_on_request(spark):
+    lookup = frame(spark, "occupation_lookup", [("ARMY", 1, 0), ("BAKER", 0, 0)])
+    roles = frame(spark, "registration_id bigint, reg_kind string, role string, person_id bigint, "
+                         "occupation_text string, start_date date, end_date date",
+                  [(i, "birth", "party1", i, text) for i, text in
+                   enumerate(["ARMY", "Army", "ARMY ", " ARMY", "BAKER", "army"])])
+    people = lambda rows: sorted(r.person_id for r in rows.collect())
+    assert people(E.text_evidence(roles, lookup)) == [0, 1, 2, 5]
+    assert people(E.text_evidence(roles, lookup, exact=True)) == [0]
