@@ -3,8 +3,8 @@
 The words of all benchmark items form one generalised suffix automaton: following a text's
 words through it gives, at every word, the longest run ending there that some item contains.
 A run of ``WINDOW`` words of an item (all its words, if it has fewer) found in a text counts
-as a hit. Items are read in blocks of bounded size with one automaton each, so any number of
-items can be checked against all texts.
+as a hit. Items are read in blocks of bounded size. Each has an automaton and a pass over the
+texts of its own, so any number of items can be checked against all texts.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.
 """
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.session import Scratch
+
 WINDOW = 10
 BLOCK_WORDS = 1_000_000
 
@@ -124,20 +126,6 @@ def places_of(text: str, spans: list[list[int]]) -> list[int]:
     return [x for first, last in spans for x in (found[first][0], found[last][1])]
 
 
-def _blocks(items: DataFrame, id_column: str, text_column: str,
-            block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
-    block, size = [], 0
-    rows = items.select(F.coalesce(F.col(id_column).cast("string"), F.lit("")), text_column)
-    for name, text in rows.toLocalIterator():
-        item = words(text)
-        if block and size + len(item) > block_words:
-            yield block
-            block, size = [], 0
-        block.append((name, item))
-        size += len(item)
-    yield block
-
-
 def _matcher(shared, window: int):
     @F.arrow_udf("struct<n_words: bigint, spans: array<int>, places: array<int>, "
                  "items: array<string>>")
@@ -178,19 +166,28 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     repeated results. An item without an id is reported under the empty string.
     """
     spark = docs.sparkSession
+    scratch = Scratch(spark, "benchmark")
+    asked = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"),
+                         F.col(item_text).alias("text"))
+    n_words = asked.agg(F.sum(F.regexp_count("text", F.lit(_WORD.pattern.decode())))).first()[0] or 0
+    blocks = -(-n_words // block_words) or 1
+    merge = F.arrow_udf(_merge, T.ArrayType(T.IntegerType()))
     out = docs.select(F.struct("*").alias("doc"))
-    names = []
-    for block in _blocks(items, item_id, item_text, block_words):
-        names.append(f"block_{len(names)}")
-        match = _matcher(spark.sparkContext.broadcast(block), window)
-        out = out.withColumn(names[-1], match(F.col("doc").getField(text_column)))
-    spans, places = F.col("block_0.spans"), F.col("block_0.places")
-    if len(names) > 1:
-        merge = F.arrow_udf(_merge, T.ArrayType(T.IntegerType()))
-        spans = merge(*[F.col(f"{b}.spans") for b in names])
-        places = merge(*[F.col(f"{b}.places") for b in names])
-    ids = F.array_sort(F.array_distinct(F.flatten(F.array(*[f"{b}.items" for b in names]))))
-    out = out.select("doc", "block_0.n_words", spans.alias("spans"), places.alias("places"), ids.alias("items"))
+    for number in range(blocks):
+        # One block of items at a time is on the driver and in the tasks.
+        block = asked.filter(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == number)
+        match = _matcher(spark.sparkContext.broadcast(
+            [(name, words(text)) for name, text in block.collect()]), window)
+        found = out.withColumn("found", match(F.col("doc").getField(text_column)))
+        if number == 0:
+            out = found.select("doc", "found.*")
+        else:
+            out = found.select("doc", "n_words", *[merge(c, f"found.{c}").alias(c) for c in ("spans", "places")],
+                               F.array_union("items", "found.items").alias("items"))
+        if number + 1 < blocks:
+            out = scratch.store(out, f"block-{number}")
+            scratch.remove(f"block-{number - 1}")
+    out = out.withColumn("items", F.array_sort("items"))
     # Odd places hold the last words: sum(last - first + 1).
     n_hit = F.aggregate(F.transform("spans", lambda x, i: F.when(i % 2 == 1, x + 1).otherwise(-x)),
                         F.lit(0), lambda a, x: a + x)

@@ -11,7 +11,6 @@ combined for pairs of neighbouring bytes, which halves the look-ups.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +28,14 @@ SAMPLE_PER_CLASS = 1500
 WINDOWS_PER_TEXT = 2
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _CHUNK = 128  # windows per array pass; keeps the arrays in the processor's cache
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter of any script; digits and fractions are none."""
+    return any(map(str.isalpha, text))
+
+
 def windows_of(raw: bytes) -> np.ndarray:
     """All fixed-length windows of a text; the last is padded with zero bytes."""
     padded = raw.ljust(-(-max(len(raw), 1) // WINDOW) * WINDOW, b"\0")
@@ -144,7 +147,7 @@ def fit_network(docs: DataFrame, label: str = "lang", per_class: int = SAMPLE_PE
     sample = per_class_sample(docs.filter(length > 0), label, per_class, id_column)
     rows = sample.select(id_column, label, F.posexplode(F.array(*places)).alias("i", "part")) \
         .orderBy(id_column, "i", "part").collect()
-    rows = [r for r in rows if _LETTER.search(r["part"])]
+    rows = [r for r in rows if has_letter(r["part"])]
     if not rows:
         return None
     languages = sorted({r[label] for r in rows})
@@ -168,7 +171,7 @@ def language_of(network: ByteNetwork | None):
             found = []
             for value in batch:
                 text = value.as_py()
-                if ready is None or not text or not _LETTER.search(text):
+                if ready is None or not text or not has_letter(text):
                     found.append((UNKNOWN, 0.0))
                     continue
                 raw = text.encode()

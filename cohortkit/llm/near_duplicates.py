@@ -56,9 +56,13 @@ def max_difference(size: int) -> int:
 
 
 def segments_in(band: int) -> int:
-    """Segments of the sketch for sizes from ``2**band`` up to twice that."""
+    """Segments of the sketch for sizes from ``2**band`` up to twice that.
+
+    Few shingles share a segment, so texts around a shared template announce segments that hold
+    their own shingles, as long as these are more than the largest allowed difference.
+    """
     top = 2 << band
-    return top * 16 if band < 6 else int(top / 2.8)
+    return top * 16 if band < 6 else int(top * 1.4)
 
 
 def announced(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -235,6 +239,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
     smallest = linked.groupBy("component").agg(F.min("id").alias("smallest"))
     named = linked.join(smallest, "component").select("node", "smallest")
     ids = nodes.join(named, "node", "left").select("node", F.coalesce("smallest", "id").alias("first"))
+    ids = scratch.store(ids, "groups")
+    scratch.remove("met", "sets", "hub-links", "more-links")
     return rows.join(ids, "node", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
         F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("first")).alias("component_id"))
