@@ -58,11 +58,11 @@ def max_difference(size: int) -> int:
 def segments_in(band: int) -> int:
     """Segments of the sketch for sizes from ``2**band`` up to twice that.
 
-    Few shingles share a segment, so texts around a shared template announce segments that hold
-    their own shingles, as long as these are more than the largest allowed difference.
+    With more of them, each holds fewer shingles. Documents around a shared template would meet
+    less often, but others that share a few rare shingles far more often.
     """
     top = 2 << band
-    return top * 16 if band < 6 else int(top * 1.4)
+    return top * 16 if band < 6 else int(top / 2.8)
 
 
 def announced(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:

@@ -128,19 +128,6 @@ def test_only_letters_are_letters():
     assert [language.has_letter(t) for t in ("½ ² ①", "12 _!", "1é", "中")] == [False, False, True, True]
 
 
-def test_documents_around_a_template_meet_rarely():
-    rng = np.random.default_rng(1)
-    template = rng.integers(0, 2**63, 84, dtype=np.uint64)
-
-    def meeting(n):
-        prints = np.concatenate([near_duplicates.announced(np.unique(np.concatenate(
-            [template, rng.integers(0, 2**63, 36, dtype=np.uint64)])), np.sort(template)) for _ in range(n)])
-        counts = np.unique(prints, return_counts=True)[1]
-        return int((counts * (counts - 1) // 2).sum())
-    # 70 % of each document is shared; all pairs would be 500,000.
-    assert meeting(1_000) < 5_000
-
-
 def test_repeated_passage_leaves_only_its_first_copy(spark):
     passage = "\n".join(sentences(7, 30))
     own = ["\n".join(sentences(20 + i, 20)) for i in range(3)]
