@@ -1,18 +1,21 @@
 """Removal of passages that many documents share, wherever they start.
 
-A text is read as lines, which are also broken after each clause. A rolling hash over the
-last two lines decides where a chunk ends, so two texts that share a passage cut it at
-the same places whatever stands before it. Chunks of several lines that occur more than once
-anywhere are found by grouping the chunks' own bytes; the copy in the document with the
-smallest id stays.
+A text is read as lines, which are also broken after each clause and after some words, so that
+texts without punctuation have lines too. A rolling hash over the last two lines decides
+where a chunk ends: where it is smaller than at the line ends next to it. Only nearby lines
+decide, so two texts that share a passage cut it at the same places whatever stands around it.
+Chunks that occur more than once anywhere are found by grouping the chunks' own bytes; the copy
+in the document with the smallest id stays. Elsewhere, neighbouring repeated chunks are removed
+if together they are long enough.
 
 Chunks are counted per task before they are shuffled, and documents learn of repeated chunks
-through a join of 64-bit digests. A digest that two different chunks share is left alone.
+through a join of 64-bit digests, which a second checksum confirms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,108 +24,143 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MIN_LINES = 2
+from cohortkit.llm.words import blocks, mix
+
 MIN_WORDS = 10
-#: One in so many places that could end a chunk doesn't.
-RUN_ON = 4
+#: A line also ends after one in so many words.
+WORDS_PER_BREAK = 6
 #: Anything but white space and punctuation.
 _WORDS_REMAIN = r"[^\s\p{Z}\p{P}]"
+#: The seed of Spark's ``xxhash64``.
+_SEED = 42
 
 _CLAUSE_END = np.isin(np.arange(256), list(b".!?,;:"))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
-_PRIME = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
-
-
-def line_ends(raw: bytes) -> list[int]:
-    """Where lines end: after a newline, after punctuation before white space, and at the end."""
-    text = np.frombuffer(raw, np.uint8)
-    ends = text == 10
-    ends[:-1] |= _CLAUSE_END[text[:-1]] & _SPACE[text[1:]]
-    return [*(np.flatnonzero(ends) + 1).tolist(), len(raw)]
-
-
-def chunks_of(raw: bytes) -> Iterator[tuple[int, int, int]]:
-    """``(start, end, lines)`` of the consecutive chunks of a text."""
-    start = at = lines = words = before = 0
-    for end in line_ends(raw):
-        line = raw[at:end].strip()
-        at = end
-        if line:
-            words += line.count(b" ") + 1
-            own = xxhash.xxh3_64_intdigest(line)
-            lines += 1
-            if lines >= MIN_LINES and words >= MIN_WORDS:
-                rolling = ((before * _PRIME + own) * _PRIME) & _MASK
-                if (rolling >> 32) % RUN_ON:
-                    yield start, end, lines
-                    start, lines, words = end, 0, 0
-            before = own
-    if start < len(raw):
-        yield start, len(raw), lines
-
-
-def repeatable(raw: bytes) -> Iterator[tuple[int, int, int, bytes]]:
-    """``(start, end, digest, chunk)`` of the chunks that are long enough to be removed."""
-    for start, end, lines in chunks_of(raw):
-        chunk = raw[start:end].strip()
-        if lines >= MIN_LINES and len(chunk.split(None, MIN_WORDS - 1)) >= MIN_WORDS:
-            digest = xxhash.xxh3_64_intdigest(chunk)
-            yield start, end, digest - (digest >> 63 << 64), chunk
-
-
-_CHUNKS = pa.list_(pa.struct([("digest", pa.int64()), ("chunk", pa.string())]))
-
-
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("digest", T.LongType()),
-                                       T.StructField("chunk", T.StringType())])))
+_VALUE = np.random.default_rng(11).integers(1, 2**32, 256, dtype=np.uint32)
+_VALUE[_SPACE] = 0
+_PRIME = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _word_starts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start, and which of them are single characters of scripts without spaces
+    (Thai, Lao, kana and Han)."""
+    space = _SPACE[text]
+    first = ~space
+    first[1:] &= space[:-1]
+    single = (text >= 0xE3) & (text <= 0xE9)
+    single[:-1] |= (text[:-1] == 0xE0) & (text[1:] >= 0xB8) & (text[1:] <= 0xBB)
+    starts = np.flatnonzero(first | single)
+    return starts, single[starts]
+
+
+def _cut(texts: list[bytes]) -> Iterator[tuple[list[int], list[int]]]:
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    offsets = np.concatenate([[0], np.cumsum(lengths + 1)])
+    text = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    starts, single = _word_starts(text)
+    before = np.concatenate([[0], np.cumsum(2 - single)])
+    cut = np.zeros(0, np.int64)
+    if len(starts):
+        values = np.add.reduceat(_VALUE[text], starts).astype(np.uint64)
+        ends = mix(values[1:] + values[:-1] * _PRIME) % np.uint64(WORDS_PER_BREAK) == 0
+        ends |= _CLAUSE_END[text[starts[1:] - 2]] & _SPACE[text[starts[1:] - 1]]
+        after = np.searchsorted(starts, np.flatnonzero(text == 10))
+        ends[after[(after > 0) & (after < len(starts))] - 1] = True
+        lines = np.concatenate([[0], np.flatnonzero(ends) + 1])  # by their first words
+        own = mix(np.add.reduceat(values, lines))
+        rolling = mix(own[1:] + own[:-1] * _PRIME)  # at the ends of lines 1, 2, ...
+        least = (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:])
+        of = np.searchsorted(offsets, starts[lines], "right")
+        cut = lines[3:][least & (of[3:] == of[:-3])]  # four lines of one text decide
+    places = starts[cut]
+    cuts = np.searchsorted(places, offsets).tolist()
+    edges = before[np.searchsorted(starts, offsets)]
+    for i, length in enumerate(lengths.tolist()):
+        inside = slice(cuts[i], cuts[i + 1])
+        yield ([0, *(places[inside] - offsets[i]).tolist(), length],
+               [0, *(before[cut[inside]] - edges[i]).tolist(), int(edges[i + 1] - edges[i])])
+
+
+def chunks_of(texts: Iterable[bytes | None]) -> Iterator[tuple[bytes, list[int], list[int]]]:
+    """Each text, where its consecutive chunks start, with its end, and twice the words before
+    each of these places. A character of a script without spaces is half a word."""
+    for group in blocks(texts):
+        for raw, (places, words) in zip(group, _cut(group)):
+            yield raw, places, words
+
+
+def _digest(chunk: bytes) -> int:
+    digest = xxhash.xxh64_intdigest(chunk, _SEED)
+    return digest - (digest >> 63 << 64)
+
+
+def _pieces(texts: pa.Array) -> Iterator[Iterator[bytes]]:
+    """The chunks of each text without white space around them."""
+    for raw, places, _ in chunks_of(texts.cast(pa.binary()).to_pylist()):
+        yield filter(None, (raw[a:b].strip() for a, b in zip(places, places[1:])))
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
 def _chunks(texts: pa.Array) -> pa.Array:
-    return pa.array([[{"digest": d, "chunk": c} for _, _, d, c in
-                      repeatable((text.as_py() or "").encode())] for text in texts], _CHUNKS)
+    return pa.array(map(list, _pieces(texts)), pa.list_(pa.binary())).cast(pa.list_(pa.string()))
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _digests(texts: pa.Array) -> pa.Array:
-    return pa.array([list({d for _, _, d, _ in repeatable((text.as_py() or "").encode())})
-                     for text in texts], pa.list_(pa.int64()))
+    return pa.array([list(set(map(_digest, pieces))) for pieces in _pieces(texts)],
+                    pa.list_(pa.int64()))
+
+
+def without_chunks(raw: bytes, places: list[int], words: list[int], elsewhere: set[tuple[int, int]],
+                   here: set[tuple[int, int]]) -> tuple[bytes, int]:
+    """A text without the chunks named by ``(digest, checksum)``, and how many were removed.
+    The first place of those in ``here`` stays, as do runs of fewer than MIN_WORDS words."""
+    kept, at, removed, seen = [], 0, 0, set()
+    run = None  # the first of the present run of repeated chunks
+    for i, start in enumerate(places):
+        chunk = raw[start:places[i + 1]].strip() if i + 1 < len(places) else None
+        name = chunk and (_digest(chunk), zlib.crc32(chunk))
+        if chunk and (name in elsewhere or name in seen):
+            run = i if run is None else run
+        elif run is not None:
+            if words[i] - words[run] >= 2 * MIN_WORDS:
+                kept.append(raw[at:places[run]])
+                at, removed = start, removed + i - run
+            run = None
+        if name in here:
+            seen.add(name)
+    return b"".join([*kept, raw[at:]]), removed
 
 
 _CLEANED = pa.struct([("text", pa.string()), ("removed", pa.int32()), ("left", pa.float64())])
 
 
-def _cleaner():
-    @F.arrow_udf("struct<text: string, removed: int, left: double>")
-    def clean(texts: pa.Array, elsewhere: pa.Array, here: pa.Array) -> pa.Array:
-        out = []
-        for text, drop, once in zip(texts.to_pylist(), elsewhere.to_pylist(), here.to_pylist()):
-            if text is None or not (drop or once):
-                out.append({"text": text, "removed": 0, "left": 1.0})
-                continue
-            raw, drop, once = text.encode(), set(drop), set(once)
-            kept, at, removed = [], 0, 0
-            for start, end, digest, _ in repeatable(raw):
-                if digest in drop:
-                    kept.append(raw[at:start])
-                    at, removed = end, removed + 1
-                elif digest in once:  # its first place in this document stays
-                    drop.add(digest)
-            new = b"".join([*kept, raw[at:]])
-            out.append({"text": new.decode(), "removed": removed,
-                        "left": len(new) / max(len(raw), 1)})
-        return pa.array(out, _CLEANED)
-    return clean
+def _names(marks: pa.Array) -> list[set[tuple[int, int]]]:
+    return [{(m["digest"], m["checksum"]) for m in mark or ()} for mark in marks.to_pylist()]
+
+
+@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType()),
+                           T.StructField("left", T.DoubleType())]))
+def _clean(texts: pa.Array, elsewhere: pa.Array, here: pa.Array) -> pa.Array:
+    texts, elsewhere, here = texts.to_pylist(), _names(elsewhere), _names(here)
+    marked = [i for i, text in enumerate(texts) if text and (elsewhere[i] or here[i])]
+    out = [{"text": text, "removed": 0, "left": 1.0} for text in texts]
+    for i, (raw, places, words) in zip(marked, chunks_of(texts[i].encode() for i in marked)):
+        new, removed = without_chunks(raw, places, words, elsewhere[i], here[i])
+        if removed:
+            out[i] = {"text": new.decode(), "removed": removed, "left": len(new) / len(raw)}
+    return pa.array(out, _CLEANED)
 
 
 def find_repeated(docs: DataFrame, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """``(digest, keeper)`` of every chunk that occurs more than once."""
+    """``(digest, checksum, keeper)`` of every chunk that occurs more than once."""
     chunks = docs.filter(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.explode(_chunks(text_column)).alias("c"))
-    distinct = chunks.groupBy("c.digest", "c.chunk").agg(F.min("id").alias("keeper"),
-                                                         F.count("*").alias("n"))
-    return (distinct.groupBy("digest").agg(F.count("*").alias("texts"), F.min("keeper").alias("keeper"),
-                                           F.max("n").alias("n"))
-            .filter("texts = 1 AND n > 1").select("digest", "keeper"))
+        F.col(id_column).alias("id"), F.explode(_chunks(text_column)).alias("chunk"))
+    counted = chunks.groupBy("chunk").agg(F.min("id").alias("keeper"), F.count("*").alias("n"))
+    return counted.filter("n > 1").select(
+        F.xxhash64("chunk").alias("digest"), F.crc32(F.col("chunk").cast("binary")).alias("checksum"),
+        "keeper")
 
 
 def remove_repeated(docs: DataFrame, id_column: str = "doc_id",
@@ -136,13 +174,13 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id",
     repeated = find_repeated(docs, id_column, text_column)
     held = docs.filter(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.explode(_digests(text_column)).alias("digest"))
-    own = F.col("keeper") == F.col("id")
+    own, name = F.col("keeper") == F.col("id"), F.struct("digest", "checksum")
     marks = held.join(repeated, "digest").groupBy("id").agg(
-        F.collect_set(F.when(~own, F.col("digest"))).alias("elsewhere"),
-        F.collect_set(F.when(own, F.col("digest"))).alias("here"))
+        F.collect_set(F.when(~own, name)).alias("elsewhere"),
+        F.collect_set(F.when(own, name)).alias("here"))
     rows = docs.select(F.struct("*").alias("doc"))
     marked = rows.join(marks, F.col("doc").getField(id_column) == F.col("id"), "left")
-    cleaned = _cleaner()(F.col("doc").getField(text_column), "elsewhere", "here")
+    cleaned = _clean(F.col("doc").getField(text_column), "elsewhere", "here")
     return marked.select("doc", cleaned.alias("c")).select("doc", "c.*")
 
 

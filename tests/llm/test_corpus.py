@@ -138,6 +138,37 @@ def test_repeated_passage_leaves_only_its_first_copy(spark):
     assert len(got[1].text) < len(own[1]) + len(passage) / 3
 
 
+def test_short_passages_inside_other_lines_are_found(spark):
+    rng = random.Random(4)
+
+    def prose(words):
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 7))) + rng.choice(["", "", "", "", ",", "."])
+                        for _ in range(words))
+    texts = []
+    for _ in range(200):
+        passage = prose(rng.randrange(52, 71))
+        texts += [f"{prose(rng.randrange(5, 90))} {passage} {prose(40)}" for _ in range(2)]
+    got = repeated_lines.remove_repeated(frame(spark, texts)).select("doc.doc_id", "removed").collect()
+    assert not any(r.removed for r in got if r.doc_id % 2 == 0)
+    assert sum(r.removed > 0 for r in got if r.doc_id % 2) >= 0.9 * 200
+
+
+def test_copies_without_punctuation_or_spaces_are_removed(spark):
+    rng = random.Random(6)
+    han = "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(300))
+    arabic = " ".join("".join(chr(rng.randrange(0x0627, 0x064A)) for _ in range(5)) for _ in range(80))
+    docs = frame(spark, [han, arabic, han, arabic, arabic[:30], han[:9], han[:9]])
+    left = {r.doc_id: r.text for r in repeated_lines.without_repeated(docs).collect()}
+    assert left == {0: han, 1: arabic, 4: arabic[:30], 5: han[:9], 6: han[:9]}
+
+
+def test_neighbouring_texts_do_not_move_chunks():
+    texts = [t.encode() for t in (*sentences(8, 5, 60), "", " ", " a", "\u65e5\u672c" * 400, "x" * 9)]
+    alone = [next(repeated_lines.chunks_of([t])) for t in texts]
+    assert alone == list(repeated_lines.chunks_of(texts))
+    assert all(places[0] == 0 and places[-1] == len(raw) for raw, places, _ in alone)
+
+
 def test_mostly_repeated_documents_keep_what_only_they_hold(spark):
     first, added = "\n".join(sentences(31, 120)), "\n".join(sentences(32, 12))
     own = "\n".join(sentences(33, 20))
