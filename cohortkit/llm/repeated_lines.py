@@ -9,12 +9,12 @@ in the document with the smallest id stays. Elsewhere, neighbouring repeated chu
 if together they are long enough.
 
 Chunks are counted per task before they are shuffled, and documents learn of repeated chunks
-through a join of 64-bit digests, which a second checksum confirms.
+through a join of 64-bit digests, which a second digest of the same size confirms. Repeats
+within one document need no such search.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,8 +31,9 @@ MIN_WORDS = 10
 WORDS_PER_BREAK = 6
 #: Anything but white space and punctuation.
 _WORDS_REMAIN = r"[^\s\p{Z}\p{P}]"
-#: The seed of Spark's ``xxhash64``.
-_SEED = 42
+#: The seed of Spark's ``xxhash64``, and the one it uses after a text that gives a second digest.
+_SEED, _SECOND = 42, "second"
+_SECOND_SEED = xxhash.xxh64_intdigest(_SECOND.encode(), _SEED)
 
 _CLAUSE_END = np.isin(np.arange(256), list(b".!?,;:"))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
@@ -89,8 +90,8 @@ def chunks_of(texts: Iterable[bytes | None]) -> Iterator[tuple[bytes, list[int],
             yield raw, places, words
 
 
-def _digest(chunk: bytes) -> int:
-    digest = xxhash.xxh64_intdigest(chunk, _SEED)
+def _digest(chunk: bytes, seed: int = _SEED) -> int:
+    digest = xxhash.xxh64_intdigest(chunk, seed)
     return digest - (digest >> 63 << 64)
 
 
@@ -102,7 +103,8 @@ def _pieces(texts: pa.Array) -> Iterator[Iterator[bytes]]:
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def _chunks(texts: pa.Array) -> pa.Array:
-    return pa.array(map(list, _pieces(texts)), pa.list_(pa.binary())).cast(pa.list_(pa.string()))
+    chunks = [list(set(pieces)) for pieces in _pieces(texts)]
+    return pa.array(chunks, pa.list_(pa.binary())).cast(pa.list_(pa.string()))
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -111,42 +113,37 @@ def _digests(texts: pa.Array) -> pa.Array:
                     pa.list_(pa.int64()))
 
 
-def without_chunks(raw: bytes, places: list[int], words: list[int], elsewhere: set[tuple[int, int]],
-                   here: set[tuple[int, int]]) -> tuple[bytes, int]:
-    """A text without the chunks named by ``(digest, checksum)``, and how many were removed.
-    The first place of those in ``here`` stays, as do runs of fewer than MIN_WORDS words."""
-    kept, at, removed, seen = [], 0, 0, set()
+def without_chunks(raw: bytes, places: list[int], words: list[int],
+                   elsewhere: Iterable[int]) -> tuple[bytes, int]:
+    """A text without the chunks that ``elsewhere`` names by their second digest or that stand
+    earlier in it, and how many were removed. Runs of fewer than MIN_WORDS words stay."""
+    kept, at, removed, seen = [], 0, 0, set(elsewhere)
     run = None  # the first of the present run of repeated chunks
     for i, start in enumerate(places):
         chunk = raw[start:places[i + 1]].strip() if i + 1 < len(places) else None
-        name = chunk and (_digest(chunk), zlib.crc32(chunk))
-        if chunk and (name in elsewhere or name in seen):
+        name = chunk and _digest(chunk, _SECOND_SEED)
+        if chunk and name in seen:
             run = i if run is None else run
         elif run is not None:
             if words[i] - words[run] >= 2 * MIN_WORDS:
                 kept.append(raw[at:places[run]])
                 at, removed = start, removed + i - run
             run = None
-        if name in here:
-            seen.add(name)
+        seen.add(name)
     return b"".join([*kept, raw[at:]]), removed
 
 
 _CLEANED = pa.struct([("text", pa.string()), ("removed", pa.int32()), ("left", pa.float64())])
 
 
-def _names(marks: pa.Array) -> list[set[tuple[int, int]]]:
-    return [{(m["digest"], m["checksum"]) for m in mark or ()} for mark in marks.to_pylist()]
-
-
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType()),
                            T.StructField("left", T.DoubleType())]))
-def _clean(texts: pa.Array, elsewhere: pa.Array, here: pa.Array) -> pa.Array:
-    texts, elsewhere, here = texts.to_pylist(), _names(elsewhere), _names(here)
-    marked = [i for i, text in enumerate(texts) if text and (elsewhere[i] or here[i])]
+def _clean(texts: pa.Array, elsewhere: pa.Array) -> pa.Array:
+    texts, elsewhere = texts.to_pylist(), elsewhere.to_pylist()
+    known = [i for i, text in enumerate(texts) if text and elsewhere[i] is not None]
     out = [{"text": text, "removed": 0, "left": 1.0} for text in texts]
-    for i, (raw, places, words) in zip(marked, chunks_of(texts[i].encode() for i in marked)):
-        new, removed = without_chunks(raw, places, words, elsewhere[i], here[i])
+    for i, (raw, places, words) in zip(known, chunks_of(texts[i].encode() for i in known)):
+        new, removed = without_chunks(raw, places, words, elsewhere[i])
         if removed:
             out[i] = {"text": new.decode(), "removed": removed, "left": len(new) / len(raw)}
     return pa.array(out, _CLEANED)
@@ -154,13 +151,12 @@ def _clean(texts: pa.Array, elsewhere: pa.Array, here: pa.Array) -> pa.Array:
 
 def find_repeated(docs: DataFrame, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """``(digest, checksum, keeper)`` of every chunk that occurs more than once."""
+    """``(digest, second, keeper)`` of every chunk that more than one row holds."""
     chunks = docs.filter(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.explode(_chunks(text_column)).alias("chunk"))
     counted = chunks.groupBy("chunk").agg(F.min("id").alias("keeper"), F.count("*").alias("n"))
     return counted.filter("n > 1").select(
-        F.xxhash64("chunk").alias("digest"), F.crc32(F.col("chunk").cast("binary")).alias("checksum"),
-        "keeper")
+        F.xxhash64("chunk").alias("digest"), F.xxhash64(F.lit(_SECOND), "chunk").alias("second"), "keeper")
 
 
 def remove_repeated(docs: DataFrame, id_column: str = "doc_id",
@@ -174,13 +170,13 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id",
     repeated = find_repeated(docs, id_column, text_column)
     held = docs.filter(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.explode(_digests(text_column)).alias("digest"))
-    own, name = F.col("keeper") == F.col("id"), F.struct("digest", "checksum")
-    marks = held.join(repeated, "digest").groupBy("id").agg(
-        F.collect_set(F.when(~own, name)).alias("elsewhere"),
-        F.collect_set(F.when(own, name)).alias("here"))
+    marks = held.join(repeated, "digest").filter("keeper != id").groupBy("id").agg(
+        F.collect_set("second").alias("elsewhere"))
     rows = docs.select(F.struct("*").alias("doc"))
     marked = rows.join(marks, F.col("doc").getField(id_column) == F.col("id"), "left")
-    cleaned = _clean(F.col("doc").getField(text_column), "elsewhere", "here")
+    elsewhere = F.when(F.col("doc").getField(id_column).isNotNull(),
+                       F.coalesce("elsewhere", F.array().cast("array<bigint>")))
+    cleaned = _clean(F.col("doc").getField(text_column), elsewhere)
     return marked.select("doc", cleaned.alias("c")).select("doc", "c.*")
 
 
