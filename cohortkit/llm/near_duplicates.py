@@ -248,7 +248,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
 
 def one_of_each_group(docs: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group, and rows without one."""
-    groups = near_duplicate_groups(docs, id_column, text_column)
-    extra = groups.filter(F.col("component_id") != F.col(id_column)).select(id_column).distinct()
-    return docs.join(extra, id_column, "left_anti")
+    """The rows of ``docs`` whose id is the smallest of their group, and rows without one.
+
+    Different texts under one id are judged apart, the one with the smaller hash first.
+    Whole rows that are repeated stay or go together.
+    """
+    own, text_hash = F.col(id_column), F.xxhash64(text_column)
+    keyed = docs.select(F.when(own.isNotNull(), F.struct(own.alias("id"), text_hash.alias("hash")))
+                        .alias("row"), F.col(text_column).alias("text"))
+    groups = near_duplicate_groups(keyed, "row", "text")
+    extra = groups.filter("component_id != row").select("row.*").distinct()
+    return docs.join(extra, (own == extra["id"]) & (text_hash == extra["hash"]), "left_anti")

@@ -124,6 +124,15 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    a, b, c = (" ".join(sentences(seed, 12)) for seed in (51, 52, 53))
+    rows = [(1, a), (5, a + " more"), (5, b), (7, c), (7, c), (None, a), (9, None), (8, b)]
+    docs = spark.createDataFrame([(i, t, "en", 7, "z") for i, t in rows], SCHEMA)
+    kept = near_duplicates.one_of_each_group(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted(
+        [(1, a), (5, b), (7, c), (7, c), (0, a), (9, "")])
+
+
 def test_only_letters_are_letters():
     assert [language.has_letter(t) for t in ("½ ² ①", "12 _!", "1é", "中")] == [False, False, True, True]
 
