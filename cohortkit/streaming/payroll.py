@@ -6,10 +6,13 @@ month. Streaming aggregations hold the running state in the state store under th
 query's checkpoint, so a restarted job resumes from the last committed batch and no
 return is counted twice or skipped.
 
-Each micro-batch appends the rows it changed, tagged with the batch id, to a
-changelog folder; the current table is the newest row per key. Replaying a batch
-after a failure rewrites identical rows under the same id, so readers see the same
-result. Folder layout under the output folder ``out``:
+Each micro-batch adds the rows it changed to a changelog, in a folder named by the batch id;
+the current table is the newest row per key. Replaying a batch after a failure adds
+identical rows under the same id, so readers see the same result. Every MERGE_EVERY batches
+the current table is stored whole. Readers start from the last one stored and need only the
+changes since, so a batch costs the same however many came before it. Older folders are no
+longer read and are left for the folder's owner to remove. The changelogs under the output
+folder ``out``, each with its ``changes`` and ``merged`` tables:
 
 * ``spans``      - changelog of (person_id, first_payment, last_payment, n_returns)
 * ``person_month`` - changelog of qualifying pay per (period_date, person_id),
@@ -24,6 +27,7 @@ import os
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,27 +37,51 @@ from cohortkit import presets as P
 from cohortkit.operators.payments import qualifying_payroll
 
 EPOCH = "batch_id"
+#: Batches between two whole copies of a changelog's current table.
+MERGE_EVERY = 16
 
 
-def _append_changes(df: DataFrame, path: str, epoch: int,
-                    partition_by: Sequence[str] = ()) -> None:
-    tagged = df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> None:
     if partition_by:
         # One file per partition value and batch, not one per task and value.
-        tagged.repartition(*partition_by).write.mode("append").partitionBy(*partition_by) \
-            .parquet(path)
+        df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     else:
-        tagged.write.mode("append").parquet(path)
+        df.write.mode(mode).parquet(path)
+
+
+def _finished(spark: SparkSession, path: str, table: str) -> dict[int, str]:
+    """The completely written folders of a changelog's table by their batch id."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    marks = jvm.org.apache.hadoop.fs.Path(os.path.join(path, table, f"{EPOCH}=*", "_SUCCESS"))
+    folders = [str(f.getPath().getParent()) for f in marks.getFileSystem(conf).globStatus(marks) or ()]
+    return {int(f.rsplit("=", 1)[1]): f for f in folders}
+
+
+def _append_changes(df: DataFrame, path: str, epoch: int, keys: Sequence[str],
+                    partition_by: Sequence[str] = (), merge_every: int = MERGE_EVERY) -> None:
+    """Add a batch's rows to the changelog at ``path`` and store its current table when due."""
+    _write(df, os.path.join(path, "changes", f"{EPOCH}={epoch}"), "append", partition_by)
+    if (epoch + 1) % merge_every == 0:
+        # A copy that a stopped run left unfinished is not read; the next one replaces it.
+        _write(current(df.sparkSession, path, keys), os.path.join(path, "merged", f"{EPOCH}={epoch}"),
+               "ignore", partition_by)
 
 
 def current(spark: SparkSession, path: str, keys: Sequence[str],
             only: DataFrame | None = None) -> DataFrame:
-    """The newest row per key of a changelog folder.
+    """The newest row per key of a changelog.
 
     ``only`` restricts the keys read (a semi-join before the aggregation, which lets
     a changelog partitioned on that key skip the other partitions).
     """
-    log = spark.read.parquet(path)
+    merged = _finished(spark, path, "merged")
+    last = max(merged, default=-1)
+    parts = [(os.path.join(path, "merged"), [merged[last]])] if merged else []
+    newer = [f for epoch, f in _finished(spark, path, "changes").items() if epoch > last]
+    if newer or not merged:
+        parts.append((os.path.join(path, "changes"), newer))
+    log = reduce(DataFrame.unionByName, [spark.read.option("basePath", base).parquet(*folders)
+                                         for base, folders in parts])
     if "period_date" in log.columns:
         log = log.withColumn("period_date", F.col("period_date").cast("date"))
     if only is not None:
@@ -96,11 +124,13 @@ def start_employment_spans(returns: DataFrame, out: str, checkpoint: str,
                            employer: int = P.DEFENCE_EMPLOYER,
                            min_amount: Decimal = P.MIN_PAYMENT,
                            available_now: bool = True,
-                           state_partitions: int | None = None) -> StreamingQuery:
+                           state_partitions: int | None = None,
+                           merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep first and last paid month and the number of qualifying returns per person.
 
     ``state_partitions`` sets how many partitions hold the per-person state (default:
-    the session's shuffle partitions when the query first starts).
+    the session's shuffle partitions when the query first starts). Every ``merge_every``
+    batches the current table is stored whole.
     """
     spans = (qualifying_payroll(returns, employer, min_amount)
              .groupBy("person_id")
@@ -110,7 +140,7 @@ def start_employment_spans(returns: DataFrame, out: str, checkpoint: str,
     path = os.path.join(out, "spans")
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        _append_changes(batch, path, epoch)
+        _append_changes(batch, path, epoch, ["person_id"], merge_every=merge_every)
 
     def writer():
         w = (spans.writeStream.outputMode("update").foreachBatch(publish)
@@ -128,7 +158,8 @@ def start_monthly_headcount(returns: DataFrame, out: str, checkpoint: str,
                             employer: int = P.DEFENCE_EMPLOYER,
                             min_amount: Decimal = P.MIN_PAYMENT,
                             available_now: bool = True,
-                            state_partitions: int | None = None) -> StreamingQuery:
+                            state_partitions: int | None = None,
+                            merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep, per payroll month, the distinct people paid and their total pay.
 
     The state holds qualifying pay per (month, person). After each batch the months it
@@ -144,14 +175,16 @@ def start_monthly_headcount(returns: DataFrame, out: str, checkpoint: str,
 
     def publish(batch: DataFrame, epoch: int) -> None:
         batch.persist()  # used twice; without it the stateful aggregation would run again
-        _append_changes(batch, pm_path, epoch, partition_by=["period_date"])
-        spark = batch.sparkSession
-        touched = batch.select("period_date").distinct()
-        latest = current(spark, pm_path, ["period_date", "person_id"], only=touched)
+        latest = batch
+        if not batch.isEmpty():
+            keys = ["period_date", "person_id"]
+            _append_changes(batch, pm_path, epoch, keys, ["period_date"], merge_every)
+            latest = current(batch.sparkSession, pm_path, keys,
+                             only=batch.select("period_date").distinct())
         months = (latest.groupBy("period_date")
                   .agg(F.count("*").alias("n_people"),
                        F.sum("amount").cast("decimal(28,2)").alias("total_amt")))
-        _append_changes(months, monthly_path, epoch)
+        _append_changes(months, monthly_path, epoch, ["period_date"], merge_every=merge_every)
         batch.unpersist()
 
     def writer():

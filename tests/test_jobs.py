@@ -236,7 +236,8 @@ def _returns(spark, rows):
     return spark.createDataFrame(rows, DECLARED["payroll_returns"])
 
 
-def test_stream_matches_batch_and_resumes_after_a_stop(spark, scratch):
+@pytest.mark.parametrize("merge_every", [S.MERGE_EVERY, 2])
+def test_stream_matches_batch_and_resumes_after_a_stop(spark, scratch, merge_every):
     # Made-up returns: a late arrival, a repeat, an amendment and small amounts.
     ts = dt.datetime
     rows = [(1, 4400000001, dt.date(2019, 1, 31), Decimal("100.00"), ts(2019, 2, 1)),
@@ -247,7 +248,7 @@ def test_stream_matches_batch_and_resumes_after_a_stop(spark, scratch):
             (1, 4400000001, dt.date(2019, 2, 28), Decimal("120.00"), ts(2019, 4, 1)),
             (3, 123, dt.date(2019, 2, 28), Decimal("999.00"), ts(2019, 3, 1)),
             (1, 4400000001, dt.date(2015, 6, 30), Decimal("80.00"), ts(2021, 1, 1))]
-    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    landing, out, ckpt = (os.path.join(scratch, f"{p}-{merge_every}") for p in ("landing", "out", "ckpt"))
     batches = [rows[:3], rows[3:6], rows[6:]]
     _returns(spark, batches[0]).coalesce(1).write.parquet(os.path.join(landing, "a"))
     _returns(spark, batches[1]).coalesce(1).write.parquet(os.path.join(landing, "b"))
@@ -256,12 +257,12 @@ def test_stream_matches_batch_and_resumes_after_a_stop(spark, scratch):
         return (spark.readStream.schema(DECLARED["payroll_returns"])
                 .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
                 .parquet(landing))
-    S.run_to_end(S.start_employment_spans(stream(), out, ckpt + "1"))
-    S.run_to_end(S.start_monthly_headcount(stream(), out, ckpt + "2"))
+    S.run_to_end(S.start_employment_spans(stream(), out, ckpt + "1", merge_every=merge_every))
+    S.run_to_end(S.start_monthly_headcount(stream(), out, ckpt + "2", merge_every=merge_every))
     # The job stops here; more returns land, and it resumes from its checkpoints.
     _returns(spark, batches[2]).coalesce(1).write.parquet(os.path.join(landing, "c"))
-    S.run_to_end(S.start_employment_spans(stream(), out, ckpt + "1"))
-    S.run_to_end(S.start_monthly_headcount(stream(), out, ckpt + "2"))
+    S.run_to_end(S.start_employment_spans(stream(), out, ckpt + "1", merge_every=merge_every))
+    S.run_to_end(S.start_monthly_headcount(stream(), out, ckpt + "2", merge_every=merge_every))
     spans = {tuple(r) for r in S.current_spans(spark, out).collect()}
     assert spans == {(1, dt.date(2015, 6, 30), dt.date(2019, 2, 28), 5),
                      (2, dt.date(2019, 2, 28), dt.date(2019, 2, 28), 1)}
@@ -269,6 +270,21 @@ def test_stream_matches_batch_and_resumes_after_a_stop(spark, scratch):
     assert months == {(dt.date(2019, 1, 31), 1, Decimal("100.00")),
                       (dt.date(2019, 2, 28), 2, Decimal("370.00")),
                       (dt.date(2015, 6, 30), 1, Decimal("80.00"))}
+    # Batches up to the last whole copy are not read again.
+    read = {"/".join(f.split("/")[-3:-1]) for table in (S.current_spans, S.current_headcount)
+            for f in table(spark, out).inputFiles()}
+    assert read == ({"changes/batch_id=0", "changes/batch_id=1", "changes/batch_id=2"}
+                    if merge_every > 2 else {"merged/batch_id=1", "changes/batch_id=2"})
+
+
+def test_stream_without_qualifying_returns_gives_an_empty_table(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, f"none-{p}") for p in ("landing", "out", "ckpt"))
+    # A made-up return of another employer.
+    _returns(spark, [(3, 123, dt.date(2019, 2, 28), Decimal("999.00"), dt.datetime(2019, 3, 1))]) \
+        .write.parquet(landing)
+    stream = spark.readStream.schema(DECLARED["payroll_returns"]).parquet(landing)
+    S.run_to_end(S.start_monthly_headcount(stream, out, ckpt))
+    assert S.current_headcount(spark, out).count() == 0
 
 
 def test_components_of_a_long_shuffled_chain(spark):
