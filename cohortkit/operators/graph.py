@@ -11,7 +11,7 @@ its smallest node:
 
 The number of rewrites grows with the logarithm of a chain's length. Each result is stored
 as a table in the shared scratch space, so lineage stays short, size estimates stay true and
-a lost executor repeats one rewrite at most.
+a lost executor repeats one rewrite at most. Only the table of the result is left at the end.
 """
 
 from __future__ import annotations
@@ -83,8 +83,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     ids = given.select(F.explode(F.array("src", "dst")).alias("node"))
     if nodes is not None:
         ids = ids.unionByName(nodes.select("node"))
-    return (ids.distinct().join(current.withColumnRenamed("src", "node"), "node", "left")
-            .select("node", F.coalesce("dst", "node").alias("component")))
+    found = scratch.store(
+        ids.distinct().join(current.withColumnRenamed("src", "node"), "node", "left")
+        .select("node", F.coalesce("dst", "node").alias("component")), "found")
+    scratch.remove("given", f"stars-{turn}")
+    return found
 
 
 def _with_sizes(df: DataFrame, component: str) -> DataFrame:

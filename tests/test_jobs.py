@@ -293,6 +293,8 @@ def test_components_of_a_long_shuffled_chain(spark):
     edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src bigint, dst bigint")
     found = G.connected_components(edges)
     assert found.count() == 10_000
+    base, name = found.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[:2]
+    assert os.listdir(base) == [name]  # nothing else is left
     assert [r.component for r in found.select("component").distinct().collect()] == [0]
 
 
